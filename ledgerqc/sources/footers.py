@@ -7,9 +7,11 @@ paths with PyArrow. Nothing but one small row per file reaches the driver.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from ledgerqc.functions.paths import FILENAME, parent_folder, relative_to_root
 
 _FOOTER_SCHEMA = "path string, columns array<string>, types array<string>"
 
+# The footer reader runs on executors, which need not have this package
+# installed: its functions travel to them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def arrow_type_name(t) -> str:
     """SQL type name Spark gives an Arrow type when it reads the file on its own."""
