@@ -70,17 +70,21 @@ def handle_duplicates(
     return working, findings
 
 
-def analysis_job(ledger: DataFrame, output_dir: str, key: str = DEFAULT_KEY, compare_payloads: bool = True) -> dict:
-    """The analysis-only job: writes ``duplicate_analysis.json`` for ``ledger``; returns the report dict.
-
-    Read-only: the input is never modified.
+def analysis_job(
+    ledger: DataFrame, output_dir: str, key: str = DEFAULT_KEY, compare_payloads: bool = True
+) -> DataFrame:
+    """The analysis-only job: writes ``duplicate_analysis.json`` for ``ledger``.
+
+    Returns the report as a one-row DataFrame of the computed (unrounded)
+    values, so callers need not compute it again. Read-only: the input is
+    never modified.
     """
     key = resolve_unique_key(ledger, key)
-    report = duplicate_report(ledger, key, compare_payloads).first()
-    write_report(report, output_dir)
-    body = report_dict(report)
-    log.info("duplicate report written to %s", output_dir)
-    return body
+    report_df = duplicate_report(ledger, key, compare_payloads)
+    row = report_df.first()
+    path = write_report(row, output_dir)
+    log.info("duplicate report written to %s", path)
+    return ledger.sparkSession.createDataFrame([row], report_df.schema)
 
 
 def run_pipeline(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerqc.functions.paths import SOURCE_DATE
 from ledgerqc.operators import copies, duplicates
+from ledgerqc.session import materialize
 
 # Report fields, in the order the JSON file lists them.
 REPORT_FIELDS = (
@@ -56,11 +57,13 @@ def duplicate_report(
 ) -> DataFrame:
     """The one-row report over ``df`` keyed by ``key`` (already resolved).
 
-    ``compare_payloads=False`` skips the copy comparison and reports zero copies
+    The (key, date) aggregate is materialized once (checkpointed) unless
+    ``counts`` is given, so the report's branches share it instead of each
+    re-reading the ledger. ``compare_payloads=False`` skips the copy comparison and reports zero copies
     and no changed columns.
     """
     k = F.col(f"`{key}`")
-    counts = counts if counts is not None else duplicates.key_counts(df, key)
+    counts = counts if counts is not None else materialize(duplicates.key_counts(df, key))
     profile = duplicates.key_profile(df, key, counts)
     summary = duplicates.duplicate_summary(df, key, profile)
 

@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerqc.operators import checks, copies, dedupe, duplicates
+from ledgerqc.operators import checks, copies, dedupe, duplicates, profiles
 from ledgerqc.operators.keys import DEFAULT_KEY, key_column_frame, resolve_unique_key
 from ledgerqc.plans.jobs import analysis_job, detect_duplicates
-from ledgerqc.plans.report import REPORT_FIELDS, duplicate_report
+from ledgerqc.plans.report import REPORT_FIELDS
 from ledgerqc.session import scratch_path
 from ledgerqc.sinks.parquet import export_parquet
-from ledgerqc.sources.tables import ledger_entries, read_table
+from ledgerqc.sources.tables import ledger_entries, ledger_from_table, read_table
 from ledgerqc.sources.tree import without_position
 
 
@@ -218,8 +218,7 @@ def detect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve-field duplicate report; also written as ``duplicate_analysis.json``."""
     ledger, key = _ledger(spark, tables_dir)
-    analysis_job(ledger, scratch_path(spark, "report"), key)
-    return duplicate_report(ledger, key).select(*REPORT_FIELDS)
+    return analysis_job(ledger, scratch_path(spark, "report"), key).select(*REPORT_FIELDS)
 
 
 def export_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,3 +227,62 @@ def export_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "export")
     export_parquet(ledger, path, input_root=tables_dir)
     return spark.read.parquet(path)
+
+
+def money_counted_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery date, rows and money that removal of re-sent rows would drop."""
+    ledger, key = _ledger(spark, tables_dir)
+    return profiles.duplicate_amount_impact(ledger, key)
+
+
+def account_totals_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debit and credit totals per account over the latest version of each entry."""
+    ledger, key = _ledger(spark, tables_dir)
+    return profiles.account_totals(dedupe.keep_latest(ledger, key, "keep"))
+
+
+def duplicates_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and re-sent rows and keys per account."""
+    ledger, key = _ledger(spark, tables_dir)
+    return profiles.duplicates_per_account(ledger, key)
+
+
+def duplicates_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, re-sent rows and later copies per sending system of the manifest."""
+    ledger, key = _ledger(spark, tables_dir)
+    return profiles.duplicates_per_sender(ledger, key, read_table(spark, tables_dir, "delivery_files"))
+
+
+def posting_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between booking and delivery, as a distribution."""
+    return profiles.posting_delay_distribution(ledger_entries(spark, tables_dir))
+
+
+def unknown_account_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account references the account master does not know."""
+    return profiles.orphan_account_refs(
+        read_table(spark, tables_dir, "ledger_entries"), read_table(spark, tables_dir, "accounts")
+    )
+
+
+def entry_types_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry types per date after folding case and white space."""
+    return profiles.entry_type_profile(ledger_entries(spark, tables_dir))
+
+
+def keys_across_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries delivered under the old key and again under the new one."""
+    return profiles.migration_key_overlap(
+        read_table(spark, tables_dir, "legacy_entries"), read_table(spark, tables_dir, "ledger_entries")
+    )
+
+
+def sender_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after the folder date each sender's files arrive."""
+    return profiles.delivery_lag_by_sender(read_table(spark, tables_dir, "delivery_files"))
+
+
+def legacy_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The duplicate summary of old-schema deliveries, keyed by transaction_id."""
+    legacy = ledger_from_table(spark, f"{tables_dir.rstrip('/')}/legacy_entries.parquet")
+    return profiles.legacy_duplicate_summary(legacy, resolve_unique_key(legacy, DEFAULT_KEY))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans rely on: AQE re-plans joins from measured sizes (so a
 # small side is broadcast only when it proves small) and splits skewed join
@@ -46,3 +46,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the checkpoint folder for one run's output."""
     return f"{checkpoint_root(spark)}/ledgerqc/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and cuts its lineage, for results several branches reuse.
+
+    Uses ``checkpoint()`` into the context's checkpoint folder, which survives
+    the loss of executors and keeps the data's partitioning; when the context
+    has no checkpoint folder, the rows are written as a Parquet table under
+    ``spark.checkpoint.dir`` and read back.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = scratch_path(spark, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

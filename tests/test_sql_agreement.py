@@ -45,6 +45,16 @@ JOBS = {
     "null_profile_by_date": tj.nulls_per_date,
     "date_health_profile": tj.health_per_date,
     "detect_duplicates_job": tj.detect_job,
+    "duplicate_amount_impact": tj.money_counted_twice,
+    "account_totals_after_dedupe": tj.account_totals_deduplicated,
+    "duplicates_per_account": tj.duplicates_by_account,
+    "duplicates_per_sender": tj.duplicates_by_sender,
+    "posting_delay_distribution": tj.posting_delays,
+    "orphan_account_refs": tj.unknown_account_refs,
+    "entry_type_profile": tj.entry_types_per_date,
+    "migration_key_overlap": tj.keys_across_schemas,
+    "delivery_lag_by_sender": tj.sender_delivery_lag,
+    "legacy_duplicate_summary": tj.legacy_summary,
 }
 
 
