@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerqc.operators import checks, copies, dedupe, duplicates, profiles
+from ledgerqc.operators import approx, checks, copies, dedupe, duplicates, profiles
 from ledgerqc.operators.keys import DEFAULT_KEY, key_column_frame, resolve_unique_key
 from ledgerqc.plans.jobs import analysis_job, detect_duplicates
 from ledgerqc.plans.report import REPORT_FIELDS
@@ -286,3 +286,38 @@ def legacy_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The duplicate summary of old-schema deliveries, keyed by transaction_id."""
     legacy = ledger_from_table(spark, f"{tables_dir.rstrip('/')}/legacy_entries.parquet")
     return profiles.legacy_duplicate_summary(legacy, resolve_unique_key(legacy, DEFAULT_KEY))
+
+
+def estimated_duplicate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct keys and surplus rows estimated in one cheap pass."""
+    ledger, key = _ledger(spark, tables_dir)
+    return approx.approx_duplicate_summary(ledger, key)
+
+
+def estimated_keys_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct keys per delivery date."""
+    ledger, key = _ledger(spark, tables_dir)
+    return approx.approx_distinct_keys_per_date(ledger, key)
+
+
+def estimated_top_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most repeated keys from a bounded-memory one-pass summary."""
+    ledger, key = _ledger(spark, tables_dir)
+    return approx.approx_top_duplicate_ids(ledger, key)
+
+
+def estimated_low_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low-volume dates judged against an approximate median."""
+    return approx.approx_low_volume_dates(ledger_entries(spark, tables_dir))
+
+
+def estimated_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the re-send lag."""
+    ledger, key = _ledger(spark, tables_dir)
+    return approx.approx_lag_quantiles(ledger, key)
+
+
+def review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded 1% sample of the rows of re-sent keys."""
+    ledger, key = _ledger(spark, tables_dir)
+    return without_position(approx.sample_duplicated_rows(ledger, key, 0.01, 42))
