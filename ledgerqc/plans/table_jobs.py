@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerqc.operators import approx, checks, copies, dedupe, duplicates, profiles
+from ledgerqc.operators import approx, checks, copies, dedupe, duplicates, graph, profiles
 from ledgerqc.operators.keys import DEFAULT_KEY, key_column_frame, resolve_unique_key
 from ledgerqc.plans.jobs import analysis_job, detect_duplicates
 from ledgerqc.plans.report import REPORT_FIELDS
@@ -321,3 +321,13 @@ def review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A seeded 1% sample of the rows of re-sent keys."""
     ledger, key = _ledger(spark, tables_dir)
     return without_position(approx.sample_duplicated_rows(ledger, key, 0.01, 42))
+
+
+def reversal_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reversing entry with the original entry its chain of reversals leads to."""
+    return graph.reversal_chain_roots(read_table(spark, tables_dir, "ledger_entries"))
+
+
+def account_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts grouped into clusters connected by entries between them."""
+    return graph.connected_components(read_table(spark, tables_dir, "ledger_entries"))
