@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerqc.functions.paths import FILENAME, parent_folder, relative_to_root
 
-_FOOTER_SCHEMA = "path string, columns array<string>, types array<string>"
+_FOOTER_SCHEMA = "path string, columns array<string>, types array<string>, rows bigint"
 
 # The footer reader runs on executors, which need not have this package
 # installed: its functions travel to them by value.
@@ -76,7 +76,7 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import pyarrow.parquet as pq
 
     for batch in batches:
-        columns, types = [], []
+        columns, types, rows = [], [], []
         for uri in batch["path"]:
             if uri.startswith("file:"):
                 fs, local = pafs.LocalFileSystem(), uri[len("file:"):]
@@ -84,10 +84,12 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             else:
                 fs, local = pafs.FileSystem.from_uri(uri)
             with fs.open_input_file(local) as handle:
-                schema = pq.read_schema(handle)
+                footer = pq.ParquetFile(handle)
+                schema = footer.schema_arrow
+                rows.append(footer.metadata.num_rows)
             columns.append(list(schema.names))
             types.append([arrow_type_name(f.type) for f in schema])
-        yield pd.DataFrame({"path": batch["path"], "columns": columns, "types": types})
+        yield pd.DataFrame({"path": batch["path"], "columns": columns, "types": types, "rows": rows})
 
 
 def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +104,7 @@ def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_footers(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file: ``filename``, ``folder``, ``columns`` and ``types`` in stored order."""
+    """One row per file: ``filename``, ``folder``, ``columns`` and ``types`` in stored order, ``rows``."""
     try:
         paths = list_parquet_files(spark, root)
     except Exception as exc:
@@ -116,6 +118,7 @@ def file_footers(spark: SparkSession, root: str) -> DataFrame:
         parent_folder(rel).alias("folder"),
         "columns",
         "types",
+        "rows",
     )
 
 
