@@ -44,6 +44,10 @@ def report_dict(report: DataFrame | Row | dict) -> dict:
     for field, digits in ROUNDED_FIELDS.items():
         if body.get(field) is not None:
             body[field] = round(float(body[field]), digits)
+    lags = body.get("lag_distribution")
+    if isinstance(lags, dict):
+        # Maps lose their order on the way to Python: most frequent first, then smaller lag.
+        body["lag_distribution"] = dict(sorted(lags.items(), key=lambda kv: (-kv[1], int(kv[0]))))
     return body
 
 
