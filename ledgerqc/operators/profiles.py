@@ -209,3 +209,28 @@ def legacy_duplicate_summary(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+
+
+# Column names of the old delivery schema, mapped to the current schema's names.
+LEGACY_TO_CURRENT = {
+    "transaction_id": "entry_id",
+    "acct_no": "account_id",
+    "txn_type": "entry_type",
+    "amount": "amount",
+    "ccy": "currency",
+    "booking_ts": "posted_at",
+    "memo": "narrative",
+}
+
+
+def unify_ledgers(current: DataFrame, legacy: DataFrame, mapping: dict[str, str] = LEGACY_TO_CURRENT) -> DataFrame:
+    """Old- and new-schema ledgers as one, keyed by the current key, over their common columns.
+
+    Legacy columns are renamed by ``mapping``; only columns both ledgers then
+    share are kept, followed by the delivery tags of each row.
+    """
+    renamed = legacy.select(*[F.col(f"`{c}`").alias(mapping.get(c, c)) for c in legacy.columns])
+    tags = [FILENAME, SOURCE_DATE] + [c for c in ("row_in_file",) if c in current.columns and c in renamed.columns]
+    common = [c for c in current.columns if c in renamed.columns and c not in tags]
+    cols = common + tags
+    return current.select(*cols).unionByName(renamed.select(*[F.col(c).cast(current.schema[c].dataType) for c in cols]))

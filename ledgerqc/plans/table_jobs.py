@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerqc.operators import approx, checks, copies, dedupe, duplicates, graph, profiles
+from ledgerqc.operators import approx, checks, copies, dedupe, duplicates, graph, models, profiles
 from ledgerqc.operators.keys import DEFAULT_KEY, key_column_frame, resolve_unique_key
 from ledgerqc.plans.jobs import analysis_job, detect_duplicates
-from ledgerqc.plans.report import REPORT_FIELDS
+from ledgerqc.plans.report import REPORT_FIELDS, duplicate_report
 from ledgerqc.session import scratch_path
 from ledgerqc.sinks.parquet import export_parquet
 from ledgerqc.sources.tables import ledger_entries, ledger_from_table, read_table
@@ -331,3 +331,33 @@ def reversal_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts grouped into clusters connected by entries between them."""
     return graph.connected_components(read_table(spark, tables_dir, "ledger_entries"))
+
+
+def verdict_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted audit verdict per delivered row; test accuracy is logged and written as JSON."""
+    import json
+
+    from ledgerqc.sinks.report import write_json
+
+    ledger, key = _ledger(spark, tables_dir)
+    out, metrics = models.audit_verdict_model(ledger, read_table(spark, tables_dir, "entry_audits"), key)
+    write_json(json.dumps(metrics, indent=2), scratch_path(spark, "verdict_model"), "metrics.json")
+    return out
+
+
+def amount_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each delivered amount is for its account and entry type."""
+    return models.amount_anomaly_scores(ledger_entries(spark, tables_dir), read_table(spark, tables_dir, "accounts"))
+
+
+def sender_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected rows per sender and delivery date, and dates below half of it."""
+    return models.volume_forecast(ledger_entries(spark, tables_dir), read_table(spark, tables_dir, "delivery_files"))
+
+
+def unified_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The duplicate report over old- and new-schema deliveries read as one ledger."""
+    current = ledger_entries(spark, tables_dir)
+    legacy = ledger_from_table(spark, f"{tables_dir.rstrip('/')}/legacy_entries.parquet")
+    both = profiles.unify_ledgers(current, legacy)
+    return duplicate_report(both, resolve_unique_key(both, DEFAULT_KEY))

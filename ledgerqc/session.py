@@ -6,10 +6,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings the plans rely on: AQE re-plans joins from measured sizes (so a
-# small side is broadcast only when it proves small) and splits skewed join
-# partitions; timestamps are written losslessly as microseconds.
+# Settings the plans rely on: the planner never broadcasts on a file-size
+# estimate (compressed Parquet says little about rows in memory); AQE re-plans
+# joins from measured shuffle sizes, so a side is broadcast only once it has
+# proved small, and splits skewed join partitions; timestamps are written
+# losslessly as microseconds.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -61,3 +61,14 @@ def write_report(report: DataFrame | Row | dict, output_dir: str) -> str:
     with open(path, "w", encoding="utf-8") as fh:
         json.dump(body, fh, indent=2, default=str)
     return path
+
+
+def write_json(text: str, output_dir: str, name: str) -> str:
+    """Writes ``text`` as ``name`` in ``output_dir`` (created if missing); returns the path."""
+    if output_dir.startswith("file:"):
+        output_dir = "/" + output_dir[len("file:"):].lstrip("/")
+    os.makedirs(output_dir, exist_ok=True)
+    path = os.path.join(output_dir, name)
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    return path
