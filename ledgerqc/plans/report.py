@@ -54,13 +54,15 @@ def duplicate_report(
     key: str,
     compare_payloads: bool = True,
     counts: DataFrame | None = None,
+    changes: DataFrame | None = None,
 ) -> DataFrame:
     """The one-row report over ``df`` keyed by ``key`` (already resolved).
 
     The (key, date) aggregate is materialized once (checkpointed) unless
     ``counts`` is given, so the report's branches share it instead of each
-    re-reading the ledger. ``compare_payloads=False`` skips the copy comparison and reports zero copies
-    and no changed columns.
+    re-reading the ledger. ``compare_payloads=False`` skips the copy comparison
+    and reports zero copies and no changed columns; ``changes`` supplies copy
+    counts computed elsewhere (as incremental state does).
     """
     k = F.col(f"`{key}`")
     counts = counts if counts is not None else materialize(duplicates.key_counts(df, key))
@@ -98,7 +100,9 @@ def duplicate_report(
         "_lags",
     ).select(F.map_from_entries("_lags").alias("lag_distribution"))
 
-    if compare_payloads:
+    if changes is not None:
+        pass
+    elif compare_payloads:
         changes = copies.copy_change_counts(df, key)
     else:
         changes = df.sparkSession.range(1).select(
