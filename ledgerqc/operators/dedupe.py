@@ -74,18 +74,46 @@ def version_history(df: DataFrame, key: str) -> DataFrame:
 
     ``entry_id, version_no, filename, source_date, valid_from, valid_to``:
     ``valid_to`` is the next version's ``valid_from`` (NULL for the last one or
-    when the next has no valid date). The window only carries the narrow
-    ordering columns, not the payload.
+    when the next has no valid date).
+
+    Rows are ranked inside (key, valid date, file) groups, which are bounded by
+    the size of one delivered file, so a key holding a large share of all rows
+    is spread over many tasks. Each group's offset within its key, and the date
+    of the next group, come from a narrow table of group sizes.
     """
     k = F.col(f"`{key}`")
-    cols = [k, F.col(FILENAME), F.col(SOURCE_DATE)] + ([F.col(ROW_IN_FILE)] if ROW_IN_FILE in df.columns else [])
-    narrow = df.filter(k.isNotNull()).select(*cols).withColumn("valid_from", valid_date(SOURCE_DATE))
-    w = Window.partitionBy(k).orderBy(*earliest_first(narrow))
-    return narrow.select(
+    has_pos = ROW_IN_FILE in df.columns
+    cols = [k, F.col(FILENAME), F.col(SOURCE_DATE)] + ([F.col(ROW_IN_FILE)] if has_pos else [])
+    rows = df.filter(k.isNotNull()).select(*cols).withColumn("valid_from", valid_date(SOURCE_DATE))
+    group = [k, F.col("valid_from"), F.col(FILENAME)]
+    sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    in_key = Window.partitionBy(k).orderBy(F.col("valid_from").asc_nulls_last(), F.col(FILENAME).asc())
+    offsets = sizes.select(
+        k.alias("_k"),
+        F.col("valid_from").alias("_from"),
+        F.col(FILENAME).alias("_file"),
+        (F.sum("_n").over(in_key.rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+        F.lead("valid_from").over(in_key).alias("_next_from"),
+    )
+    in_group = Window.partitionBy(*group).orderBy(F.col(ROW_IN_FILE).asc() if has_pos else F.lit(0))
+    ranked = rows.select(
+        *rows.columns,
+        F.row_number().over(in_group).alias("_rn"),
+        F.count(F.lit(1)).over(Window.partitionBy(*group)).alias("_size"),
+    )
+    same_group = (
+        (ranked[key] == offsets["_k"])
+        & ranked["valid_from"].eqNullSafe(offsets["_from"])
+        & (ranked[FILENAME] == offsets["_file"])
+    )
+    joined = ranked.join(offsets, same_group, how="inner")
+    last_in_group = F.col("_rn") == F.col("_size")
+    valid_to = F.when(~last_in_group, F.col("valid_from")).otherwise(F.col("_next_from"))
+    return joined.select(
         k,
-        F.row_number().over(w).cast("bigint").alias("version_no"),
+        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_rn")).cast("bigint").alias("version_no"),
         FILENAME,
         SOURCE_DATE,
         "valid_from",
-        F.lead("valid_from").over(w).alias("valid_to"),
+        valid_to.alias("valid_to"),
     )

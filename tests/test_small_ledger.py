@@ -300,3 +300,31 @@ def test_rich_payload_round_trip_and_copies(spark, tmp_path):
     assert dict(back.dtypes)["amount"] == "decimal(18,2)"
     assert dict(back.dtypes)["ts"] == "timestamp_ntz"
     assert back.filter(F.col("entry_id") == 1).select(F.max(F.size("tags"))).first()[0] == 1
+
+
+def test_version_history_of_a_hot_key_matches_brute_force(spark, tmp_path):
+    root = str(tmp_path / "t")
+    files = ["2024-01-02/b.parquet", "2024-01-01/a.parquet", "2024-01-01/c.parquet", "misc/u.parquet",
+             "2024-13-01/x.parquet", "2024-01-05/a.parquet"]
+    expected = []
+    for i, rel in enumerate(files):
+        rows = [("HOT", 10 * i + j) for j in range(30)] + [("K", i)]
+        write_file(root, rel, rows_table(rows))
+    df = load_ledger(spark, root, None)
+    got = dedupe.version_history(df, "entry_id").orderBy("entry_id", "version_no").collect()
+    import datetime as dt
+
+    def valid(text):
+        try:
+            return dt.date.fromisoformat(text)
+        except ValueError:
+            return None
+
+    for key in ("HOT", "K"):
+        rows = [(valid(rel.split("/")[0][:10]), rel, pos) for rel in files
+                for pos in range(31) if (key == "HOT" and pos < 30) or (key == "K" and pos == 30)]
+        rows.sort(key=lambda r: (r[0] is None, r[0] or dt.date.min, r[1], r[2]))
+        for n, (d, rel, _) in enumerate(rows):
+            nxt = rows[n + 1][0] if n + 1 < len(rows) else None
+            expected.append((key, n + 1, rel, d, nxt))
+    assert [(r["entry_id"], r["version_no"], r["filename"], r["valid_from"], r["valid_to"]) for r in got] == expected
