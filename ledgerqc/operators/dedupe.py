@@ -64,7 +64,7 @@ def removal_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     """``total_rows, kept_rows, removed_rows`` from the ledgers before and after removal."""
     b = before.agg(F.count(F.lit(1)).alias("total_rows"))
     a = after.agg(F.count(F.lit(1)).alias("kept_rows"))
-    return b.crossJoin(a).select(
+    return b.crossJoin(F.broadcast(a)).select(
         "total_rows", "kept_rows", (F.col("total_rows") - F.col("kept_rows")).alias("removed_rows")
     )
 

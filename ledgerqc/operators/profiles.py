@@ -203,7 +203,7 @@ def legacy_duplicate_summary(df: DataFrame, key: str) -> DataFrame:
     profile = key_profile(df, key)
     summary = duplicate_summary(df, key, profile)
     dup_keys = profile.agg(F.count_if(is_duplicated(key)).cast("bigint").alias("duplicated_keys"))
-    return summary.crossJoin(dup_keys).select(
+    return summary.crossJoin(F.broadcast(dup_keys)).select(
         F.lit(key).alias("key_column"), "total_rows", "unique_ids", "duplicate_rows", "duplicate_rate_pct",
         "duplicated_keys",
     )

@@ -8,15 +8,11 @@ what breaks a combined read.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerqc.functions.paths import FILENAME, path_sort_key
 
-log = logging.getLogger(__name__)
-
 
 def baseline_file(footers: DataFrame) -> DataFrame:
     """One row (none without files): the first file's ``filename, folder, columns, types``."""
@@ -75,16 +71,3 @@ def schema_type_drift(footers: DataFrame) -> DataFrame:
         | (F.col("expected_type") != F.col("got_type"))
     )
     return both.filter(differs).select(FILENAME, "column_name", "expected_type", "got_type")
-
-
-def warn_drift(drift_rows: list) -> int:
-    """Logs each mismatching file of a drift result; returns how many there are."""
-    bad = [r for r in drift_rows if not r["matches"]]
-    for r in bad:
-        log.warning(
-            "schema mismatch on %s (baseline folder %s): expected %s, got %s",
-            r[FILENAME], r["baseline_folder"], r["expected"], r["got"],
-        )
-    if not bad:
-        log.info("all %d files share the baseline's columns", len(drift_rows) + 1)
-    return len(bad)

@@ -34,7 +34,7 @@ def detect_duplicates(ledger: DataFrame, key: str, counts: DataFrame | None = No
     summary = duplicates.duplicate_summary(ledger, key, duplicates.key_profile(ledger, key, counts))
     per_date = duplicates.duplicates_per_date(ledger, key, counts)
     top = duplicates.most_affected_date(ledger, key, per_date).withColumnRenamed(SOURCE_DATE, "most_affected_date")
-    return summary.crossJoin(top)
+    return summary.crossJoin(F.broadcast(top))
 
 
 def handle_duplicates(

@@ -112,5 +112,6 @@ def duplicate_report(
         )
     row = summary
     for part in (dist_arr, top_arr, per_date_arr, avg, lag_arr, changes):
-        row = row.crossJoin(part)
+        # Every part is a global aggregate: exactly one row.
+        row = row.crossJoin(F.broadcast(part))
     return row.select(*REPORT_FIELDS)

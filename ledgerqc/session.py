@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans rely on: the planner never broadcasts on a file-size
@@ -62,7 +63,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        # Cached first: writing a checkpoint re-reads its input, which then
+        # comes from the cache instead of being computed a second time.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return cached.checkpoint(eager=True)
+        finally:
+            cached.unpersist()
     path = scratch_path(spark, "stage")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -217,7 +217,7 @@ def duplicate_summary_now(spark: SparkSession, out: str) -> DataFrame:
         ).alias("most_affected_date")
     )
     dup = F.col("total_rows") - F.col("unique_ids")
-    return totals.crossJoin(top).select(
+    return totals.crossJoin(F.broadcast(top)).select(
         "total_rows",
         "unique_ids",
         dup.alias("duplicate_rows"),
