@@ -24,8 +24,9 @@ from ledgerqc.sources.tables import ledger_entries, ledger_from_table, read_tabl
 from ledgerqc.sources.tree import without_position
 
 
-def _ledger(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
-    ledger = ledger_entries(spark, tables_dir)
+def _ledger(spark: SparkSession, tables_dir: str, ordered: bool = False) -> tuple[DataFrame, str]:
+    """The ledger and its key; ``ordered`` adds each row's position in its file."""
+    ledger = ledger_entries(spark, tables_dir, with_position=ordered)
     return ledger, resolve_unique_key(ledger, DEFAULT_KEY)
 
 
@@ -96,31 +97,31 @@ def mean_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def copy_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact versus changed re-sent copies, and the changed columns."""
-    ledger, key = _ledger(spark, tables_dir)
+    ledger, key = _ledger(spark, tables_dir, ordered=True)
     return copies.copy_change_counts(ledger, key)
 
 
 def columns_changed_by_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per payload column, how many re-sent copies changed it."""
-    ledger, key = _ledger(spark, tables_dir)
+    ledger, key = _ledger(spark, tables_dir, ordered=True)
     return copies.changed_column_counts(ledger, key)
 
 
 def copy_review_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every re-sent copy with its original's delivery and its differing columns."""
-    ledger, key = _ledger(spark, tables_dir)
+    ledger, key = _ledger(spark, tables_dir, ordered=True)
     return copies.copy_change_details(ledger, key)
 
 
 def latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per key (NULL keys collapsed): its latest delivery."""
-    ledger, key = _ledger(spark, tables_dir)
+    ledger, key = _ledger(spark, tables_dir, ordered=True)
     return without_position(dedupe.keep_latest(ledger, key, "collapse"))
 
 
 def latest_versions_keeping_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest delivery of each key, with every NULL-key row passed through."""
-    ledger, key = _ledger(spark, tables_dir)
+    ledger, key = _ledger(spark, tables_dir, ordered=True)
     return without_position(dedupe.keep_latest(ledger, key, "keep"))
 
 
@@ -132,13 +133,13 @@ def rows_kept_and_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger without verbatim re-sends."""
-    ledger, key = _ledger(spark, tables_dir)
+    ledger, key = _ledger(spark, tables_dir, ordered=True)
     return without_position(copies.drop_exact_copies(ledger, key))
 
 
 def version_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivery history of every key, written as a table and read back."""
-    ledger, key = _ledger(spark, tables_dir)
+    ledger, key = _ledger(spark, tables_dir, ordered=True)
     path = scratch_path(spark, "version_history")
     dedupe.version_history(ledger, key).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -158,32 +159,32 @@ def duplicates_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rows_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded and distinct delivery dates."""
-    return checks.ingest_summary(ledger_entries(spark, tables_dir))
+    return checks.ingest_summary(ledger_entries(spark, tables_dir, with_position=False))
 
 
 def mandatory_key_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULLs in each mandatory key column, absent columns reported."""
-    return checks.null_check(without_position(ledger_entries(spark, tables_dir)))
+    return checks.null_check(ledger_entries(spark, tables_dir, with_position=False))
 
 
 def rows_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered rows per delivery date, in date order."""
-    return checks.row_counts_by_date(ledger_entries(spark, tables_dir))
+    return checks.row_counts_by_date(ledger_entries(spark, tables_dir, with_position=False))
 
 
 def low_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery dates below half the median daily row count."""
-    return checks.low_volume_dates(ledger_entries(spark, tables_dir))
+    return checks.low_volume_dates(ledger_entries(spark, tables_dir, with_position=False))
 
 
 def days_without_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar days inside the delivered range with no rows."""
-    return checks.missing_delivery_dates(ledger_entries(spark, tables_dir))
+    return checks.missing_delivery_dates(ledger_entries(spark, tables_dir, with_position=False))
 
 
 def quarantine_undated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows without a valid delivery date, written to their own table and read back."""
-    ledger = without_position(ledger_entries(spark, tables_dir))
+    ledger = ledger_entries(spark, tables_dir, with_position=False)
     path = scratch_path(spark, "quarantine")
     checks.undated_rows(ledger).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -200,7 +201,7 @@ def announced_versus_delivered(spark: SparkSession, tables_dir: str) -> DataFram
 
 def nulls_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values of every payload column per delivery date."""
-    return checks.null_profile_by_date(ledger_entries(spark, tables_dir))
+    return checks.null_profile_by_date(ledger_entries(spark, tables_dir, with_position=False))
 
 
 def health_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,13 +218,13 @@ def detect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve-field duplicate report; also written as ``duplicate_analysis.json``."""
-    ledger, key = _ledger(spark, tables_dir)
+    ledger, key = _ledger(spark, tables_dir, ordered=True)
     return analysis_job(ledger, scratch_path(spark, "report"), key).select(*REPORT_FIELDS)
 
 
 def export_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The combined Parquet export of the ledger, read back."""
-    ledger = ledger_entries(spark, tables_dir)
+    ledger = ledger_entries(spark, tables_dir, with_position=False)
     path = scratch_path(spark, "export")
     export_parquet(ledger, path, input_root=tables_dir)
     return spark.read.parquet(path)
@@ -231,13 +232,13 @@ def export_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def money_counted_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery date, rows and money that removal of re-sent rows would drop."""
-    ledger, key = _ledger(spark, tables_dir)
+    ledger, key = _ledger(spark, tables_dir, ordered=True)
     return profiles.duplicate_amount_impact(ledger, key)
 
 
 def account_totals_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Debit and credit totals per account over the latest version of each entry."""
-    ledger, key = _ledger(spark, tables_dir)
+    ledger, key = _ledger(spark, tables_dir, ordered=True)
     return profiles.account_totals(dedupe.keep_latest(ledger, key, "keep"))
 
 
@@ -249,13 +250,13 @@ def duplicates_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicates_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, re-sent rows and later copies per sending system of the manifest."""
-    ledger, key = _ledger(spark, tables_dir)
+    ledger, key = _ledger(spark, tables_dir, ordered=True)
     return profiles.duplicates_per_sender(ledger, key, read_table(spark, tables_dir, "delivery_files"))
 
 
 def posting_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days between booking and delivery, as a distribution."""
-    return profiles.posting_delay_distribution(ledger_entries(spark, tables_dir))
+    return profiles.posting_delay_distribution(ledger_entries(spark, tables_dir, with_position=False))
 
 
 def unknown_account_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,7 +268,7 @@ def unknown_account_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entry_types_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entry types per date after folding case and white space."""
-    return profiles.entry_type_profile(ledger_entries(spark, tables_dir))
+    return profiles.entry_type_profile(ledger_entries(spark, tables_dir, with_position=False))
 
 
 def keys_across_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,7 +309,7 @@ def estimated_top_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def estimated_low_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Low-volume dates judged against an approximate median."""
-    return approx.approx_low_volume_dates(ledger_entries(spark, tables_dir))
+    return approx.approx_low_volume_dates(ledger_entries(spark, tables_dir, with_position=False))
 
 
 def estimated_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,7 +320,7 @@ def estimated_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A seeded 1% sample of the rows of re-sent keys."""
-    ledger, key = _ledger(spark, tables_dir)
+    ledger, key = _ledger(spark, tables_dir, ordered=True)
     return without_position(approx.sample_duplicated_rows(ledger, key, 0.01, 42))
 
 
@@ -339,7 +340,7 @@ def verdict_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     from ledgerqc.sinks.report import write_json
 
-    ledger, key = _ledger(spark, tables_dir)
+    ledger, key = _ledger(spark, tables_dir, ordered=True)
     out, metrics = models.audit_verdict_model(ledger, read_table(spark, tables_dir, "entry_audits"), key)
     write_json(json.dumps(metrics, indent=2), scratch_path(spark, "verdict_model"), "metrics.json")
     return out
@@ -347,12 +348,12 @@ def verdict_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def amount_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How unusual each delivered amount is for its account and entry type."""
-    return models.amount_anomaly_scores(ledger_entries(spark, tables_dir), read_table(spark, tables_dir, "accounts"))
+    return models.amount_anomaly_scores(ledger_entries(spark, tables_dir, with_position=False), read_table(spark, tables_dir, "accounts"))
 
 
 def sender_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected rows per sender and delivery date, and dates below half of it."""
-    return models.volume_forecast(ledger_entries(spark, tables_dir), read_table(spark, tables_dir, "delivery_files"))
+    return models.volume_forecast(ledger_entries(spark, tables_dir, with_position=False), read_table(spark, tables_dir, "delivery_files"))
 
 
 def unified_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,6 +48,10 @@ def ledger_from_table(
     return payload_then_tags(with_source_date(raw.select(*cols)))
 
 
-def ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``ledger_entries`` table of ``tables_dir`` as a ledger."""
-    return ledger_from_table(spark, f"{tables_dir.rstrip('/')}/ledger_entries.parquet")
+def ledger_entries(spark: SparkSession, tables_dir: str, with_position: bool = True) -> DataFrame:
+    """The ``ledger_entries`` table of ``tables_dir`` as a ledger.
+
+    Jobs that never order rows inside a file pass ``with_position=False`` so
+    the scan reads only the columns they use.
+    """
+    return ledger_from_table(spark, f"{tables_dir.rstrip('/')}/ledger_entries.parquet", with_position=with_position)

@@ -33,7 +33,7 @@ def _check_reserved(columns: list[str]) -> None:
         )
 
 
-def scan_tree(spark: SparkSession, root: str) -> DataFrame:
+def scan_tree(spark: SparkSession, root: str, with_position: bool = True) -> DataFrame:
     """All Parquet files under ``root``, at any depth, with ``filename`` and ``row_in_file``.
 
     Files and folders whose names start with ``_`` or ``.`` are skipped, as Spark's
@@ -49,11 +49,13 @@ def scan_tree(spark: SparkSession, root: str) -> DataFrame:
         raise FileNotFoundError(f"no readable Parquet files under {root!r}") from exc
     _check_reserved(raw.columns)
     # _metadata is projected right after the scan: it does not survive views.
-    return raw.select(
+    cols = [
         *[F.col(f"`{c}`") for c in raw.columns],
         relative_to_root(decoded_path(F.col("_metadata.file_path")), root).alias(FILENAME),
-        F.col("_metadata.row_index").alias(ROW_IN_FILE),
-    )
+    ]
+    if with_position:
+        cols.append(F.col("_metadata.row_index").alias(ROW_IN_FILE))
+    return raw.select(*cols)
 
 
 def with_source_date(df: DataFrame, filename: str = FILENAME) -> DataFrame:
@@ -68,13 +70,16 @@ def payload_then_tags(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in head + tail])
 
 
-def load_ledger(spark: SparkSession, root: str, view_name: str | None = "ledger_raw") -> DataFrame:
+def load_ledger(
+    spark: SparkSession, root: str, view_name: str | None = "ledger_raw", with_position: bool = True
+) -> DataFrame:
     """Reads the delivery tree as the ledger and publishes it as a replaceable temp view.
 
     The view (and the returned DataFrame) stays lazy; nothing is read until an
-    action runs. Pass ``view_name=None`` to skip publishing.
+    action runs. Pass ``view_name=None`` to skip publishing, and
+    ``with_position=False`` when no step orders rows inside a file.
     """
-    ledger = payload_then_tags(with_source_date(scan_tree(spark, root)))
+    ledger = payload_then_tags(with_source_date(scan_tree(spark, root, with_position)))
     if view_name:
         ledger.createOrReplaceTempView(view_name)
     return ledger
