@@ -234,3 +234,61 @@ def unify_ledgers(current: DataFrame, legacy: DataFrame, mapping: dict[str, str]
     common = [c for c in current.columns if c in renamed.columns and c not in tags]
     cols = common + tags
     return current.select(*cols).unionByName(renamed.select(*[F.col(c).cast(current.schema[c].dataType) for c in cols]))
+
+
+def unknown_branch_refs(df: DataFrame, branches: DataFrame, column: str = "branch_code") -> DataFrame:
+    """``branch_code, raw_spellings, row_count``: folded branch codes the branch master lacks.
+
+    Codes are compared after folding case and surrounding white space, so
+    ``br001`` matches ``BR001``; rows are counted per raw value first.
+    """
+    raw = df.groupBy(F.col(column).alias("_raw")).agg(F.count(F.lit(1)).alias(ROWS)).filter(F.col("_raw").isNotNull())
+    folded = raw.groupBy(F.upper(fold_text("_raw")).alias(column)).agg(
+        F.count(F.lit(1)).cast("bigint").alias("raw_spellings"), F.sum(ROWS).cast("bigint").alias("row_count")
+    )
+    known = branches.select(F.upper(fold_text(column)).alias(column)).distinct()
+    return folded.join(known, on=column, how="left_anti")
+
+
+def code_spelling_profile(df: DataFrame, column: str = "currency") -> DataFrame:
+    """Per date and code folded to upper case without edge white space: rows and raw spellings.
+
+    ``source_date, <column>, row_count, spellings, nonstandard_rows`` where
+    nonstandard rows are those whose raw value is not already the folded form.
+    """
+    raw = df.groupBy(SOURCE_DATE, F.col(column).alias("_raw")).agg(F.count(F.lit(1)).alias(ROWS))
+    norm = F.upper(fold_text("_raw"))
+    return (
+        raw.groupBy(SOURCE_DATE, norm.alias(column))
+        .agg(
+            F.sum(ROWS).cast("bigint").alias("row_count"),
+            F.count("_raw").cast("bigint").alias("spellings"),
+            F.coalesce(F.sum(F.when(F.col("_raw") != norm, F.col(ROWS))), F.lit(0)).cast("bigint").alias(
+                "nonstandard_rows"
+            ),
+        )
+        .orderBy(SOURCE_DATE, column)
+    )
+
+
+def late_files(df: DataFrame, key: str, manifest: DataFrame, min_days: int = 2) -> DataFrame:
+    """Delivered files that arrived ``min_days`` or more after their folder date.
+
+    ``filename, sender, folder_date, delivered_at, days_late, row_count,
+    duplicate_rows``; rows are counted per (key, file) before the manifest is
+    joined, so the join is between file-level tables.
+    """
+    per_file = key_counts(df, key, (FILENAME,)).groupBy(FILENAME).agg(
+        F.sum(ROWS).cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(F.when(is_duplicated(key), F.col(ROWS))), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+    )
+    files = manifest.select(F.col("file_path").alias(FILENAME), "sender", "delivered_at")
+    folder_date = valid_date(date_text_from_path(FILENAME))
+    days = F.datediff(F.to_date("delivered_at"), folder_date).cast("bigint")
+    return (
+        files.join(per_file, on=FILENAME, how="inner")
+        .select(FILENAME, "sender", folder_date.alias("folder_date"), "delivered_at", days.alias("days_late"),
+                "row_count", "duplicate_rows")
+        .filter(F.col("days_late") >= min_days)
+        .orderBy(F.col("days_late").desc(), FILENAME)
+    )

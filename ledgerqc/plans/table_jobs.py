@@ -362,3 +362,21 @@ def unified_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     legacy = ledger_from_table(spark, f"{tables_dir.rstrip('/')}/legacy_entries.parquet")
     both = profiles.unify_ledgers(current, legacy)
     return duplicate_report(both, resolve_unique_key(both, DEFAULT_KEY))
+
+
+def unknown_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branch codes in delivered rows that the branch master does not know, after folding."""
+    return profiles.unknown_branch_refs(
+        ledger_entries(spark, tables_dir, with_position=False), read_table(spark, tables_dir, "branches")
+    )
+
+
+def currency_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currency codes per date folded to one spelling, with how many raw spellings each had."""
+    return profiles.code_spelling_profile(ledger_entries(spark, tables_dir, with_position=False), "currency")
+
+
+def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that arrived two or more days after their folder date, with their re-sent rows."""
+    ledger, key = _ledger(spark, tables_dir)
+    return profiles.late_files(ledger, key, read_table(spark, tables_dir, "delivery_files"))

@@ -55,6 +55,9 @@ JOBS = {
     "migration_key_overlap": tj.keys_across_schemas,
     "delivery_lag_by_sender": tj.sender_delivery_lag,
     "legacy_duplicate_summary": tj.legacy_summary,
+    "unknown_branch_refs": tj.unknown_branches,
+    "currency_code_profile": tj.currency_spellings,
+    "late_file_report": tj.late_deliveries,
 }
 
 
