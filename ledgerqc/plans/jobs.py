@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +17,7 @@ from ledgerqc.functions.paths import SOURCE_DATE
 from ledgerqc.operators import checks, dedupe, duplicates, schema
 from ledgerqc.operators.keys import DEFAULT_KEY, resolve_unique_key
 from ledgerqc.plans.report import duplicate_report
+from ledgerqc.session import materialize
 from ledgerqc.sinks.parquet import export_with_metrics, paths_overlap
 from ledgerqc.sinks.report import report_dict, write_report
 from ledgerqc.sources.footers import file_footers
@@ -107,7 +107,8 @@ def run_pipeline(
     if paths_overlap(output_dir, ledger_root):
         raise ValueError(f"output path {output_dir!r} overlaps the input root {ledger_root!r}")
 
-    footers = file_footers(spark, ledger_root)
+    # One small row per file, read once for both the count and the examples.
+    footers = materialize(file_footers(spark, ledger_root))
     drift = schema.schema_drift(footers).filter(~F.col("matches"))
     drift_files = drift.count()
     for r in drift.take(20):
@@ -117,25 +118,23 @@ def run_pipeline(
 
     ledger = load_ledger(spark, ledger_root)
     key = resolve_unique_key(ledger, key)
-    counts = duplicates.key_counts(ledger, key).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        totals = counts.agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("t"), F.count_distinct(SOURCE_DATE).alias("d")
-        ).first()
-        log.info("loaded %d rows from %d date folders", totals["t"], totals["d"])
-
-        report = duplicate_report(ledger, key, counts=counts).first()
-        write_report(report, output_dir)
-        body = report_dict(report)
-
-        working, findings = handle_duplicates(ledger, key, remove, counts=counts)
-        present = [c for c in mandatory if c in working.columns]
-        if not present:
-            log.warning("none of the mandatory columns were found: %s", list(mandatory))
-        metrics = {f"nulls_{c}": F.count_if(F.col(f"`{c}`").isNull()) for c in present}
-        written = export_with_metrics(working, export_path, ledger_root, metrics=metrics)
-    finally:
-        counts.unpersist()
+    # The narrow (key, date) aggregate every statistic of the run shares, computed once.
+    counts = materialize(duplicates.key_counts(ledger, key))
+    totals = counts.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("t"), F.count_distinct(SOURCE_DATE).alias("d")
+    ).first()
+    log.info("loaded %d rows from %d date folders", totals["t"], totals["d"])
+
+    report = duplicate_report(ledger, key, counts=counts).first()
+    write_report(report, output_dir)
+    body = report_dict(report)
+
+    working, findings = handle_duplicates(ledger, key, remove, counts=counts)
+    present = [c for c in mandatory if c in working.columns]
+    if not present:
+        log.warning("none of the mandatory columns were found: %s", list(mandatory))
+    metrics = {f"nulls_{c}": F.count_if(F.col(f"`{c}`").isNull()) for c in present}
+    written = export_with_metrics(working, export_path, ledger_root, metrics=metrics)
 
     null_counts = {c: int(written[f"nulls_{c}"]) for c in present}
     for c, n in null_counts.items():
