@@ -1,9 +1,16 @@
 """Duplicate (re-sent key) statistics over a ledger.
 
-Almost every statistic depends only on how many rows each (key, date) pair
-has, so the operators work on that narrow aggregate rather than on the rows.
-Partial aggregation before the shuffle collapses a hot key, including the
-NULL group, to one row per map task and date.
+The statistics come from two narrow aggregates instead of the rows:
+
+* the key profile, one row per key group: rows, earliest and latest valid
+  date, and the date of the key's only row when it has one;
+* the date totals, one row per delivery date: rows and NULL-key rows.
+
+Every non-NULL key is either seen once or duplicated, so the rows of
+duplicated keys on a date are its rows minus its NULL-key rows minus the
+single-row keys delivered on it. That needs one shuffle of the per-key
+aggregate and a tiny per-date one. Partial aggregation before the shuffle
+collapses a hot key, including the NULL group, to one row per map task.
 
 Three readings of NULL keys are kept apart on purpose:
 
@@ -42,23 +49,73 @@ def key_counts(df: DataFrame, key: str, by: Sequence[str] = (SOURCE_DATE,)) -> D
     return counts.withColumn(APPEARANCES, F.sum(ROWS).over(per_key))
 
 
+def date_code(date_text: str | Column = SOURCE_DATE) -> Column:
+    """``dddd-dd-dd`` text as the integer ``ddddmmdd`` (impossible dates too); ``''`` as -1.
+
+    A fixed-width stand-in for the date text, so per-key aggregates stay hash
+    aggregates; ``date_text`` turns it back.
+    """
+    c = F.col(date_text) if isinstance(date_text, str) else date_text
+    return F.when(c == "", F.lit(-1)).otherwise(F.regexp_replace(c, "-", "").cast("int"))
+
+
+def date_text(code: str | Column) -> Column:
+    """The date text of a ``date_code``."""
+    c = F.col(code) if isinstance(code, str) else code
+    digits = F.lpad(c.cast("string"), 8, "0")
+    return F.when(c == -1, F.lit("")).otherwise(
+        F.concat_ws("-", F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2))
+    )
+
+
 def is_duplicated(key: str) -> Column:
     """True on rows of a key (never NULL) that occurs two or more times."""
     return _k(key).isNotNull() & (F.col(APPEARANCES) >= 2)
 
 
-def key_profile(df: DataFrame, key: str, counts: DataFrame | None = None) -> DataFrame:
-    """One row per key group (NULL keys form one group): ``key, appearances, first_seen, last_seen``.
+ONLY_DATE = "only_date"
+
 
-    ``first_seen`` and ``last_seen`` are the earliest and latest valid delivery
-    dates of the key; NULL when it has none.
+def key_profile(df: DataFrame, key: str) -> DataFrame:
+    """One row per key group (NULL keys form one group).
+
+    ``key, appearances, first_seen, last_seen, only_date``: ``first_seen`` and
+    ``last_seen`` are the earliest and latest valid delivery dates (NULL when
+    there is none); ``only_date`` is the ``date_code`` of the key's row when it
+    has exactly one. A single hash aggregate over the key and the path.
     """
-    counts = counts if counts is not None else key_counts(df, key)
+    d = valid_date(SOURCE_DATE)
+    return df.groupBy(_k(key)).agg(
+        F.count(F.lit(1)).alias(APPEARANCES),
+        F.min(d).alias("first_seen"),
+        F.max(d).alias("last_seen"),
+        F.min(date_code(SOURCE_DATE)).alias(ONLY_DATE),
+    )
+
+
+def key_profile_from_counts(counts: DataFrame, key: str) -> DataFrame:
+    """The key profile from a (key, ``source_date``, ``rows``) aggregate instead of rows."""
     d = valid_date(SOURCE_DATE)
     return counts.groupBy(_k(key)).agg(
-        F.max(APPEARANCES).alias(APPEARANCES),
+        F.sum(ROWS).alias(APPEARANCES),
         F.min(d).alias("first_seen"),
         F.max(d).alias("last_seen"),
+        F.min(date_code(SOURCE_DATE)).alias(ONLY_DATE),
+    )
+
+
+def date_totals(df: DataFrame, key: str) -> DataFrame:
+    """``source_date, rows, null_rows`` for every delivery date (one row per date)."""
+    return df.groupBy(SOURCE_DATE).agg(
+        F.count(F.lit(1)).alias(ROWS), F.count_if(_k(key).isNull()).alias("null_rows")
+    )
+
+
+def date_totals_from_counts(counts: DataFrame, key: str) -> DataFrame:
+    """Date totals from a (key, ``source_date``, ``rows``) aggregate."""
+    return counts.groupBy(SOURCE_DATE).agg(
+        F.sum(ROWS).alias(ROWS),
+        F.coalesce(F.sum(F.when(_k(key).isNull(), F.col(ROWS))), F.lit(0)).alias("null_rows"),
     )
 
 
@@ -134,17 +191,27 @@ def duplicates_per(df: DataFrame, key: str, by: str, counts: DataFrame | None =
     )
 
 
-def duplicates_per_date(df: DataFrame, key: str, counts: DataFrame | None = None) -> DataFrame:
+def duplicates_per_date(
+    df: DataFrame, key: str, profile: DataFrame | None = None, totals: DataFrame | None = None
+) -> DataFrame:
     """Per delivery date holding rows of duplicated keys: ``source_date, duplicate_rows``.
 
     First deliveries count; dates without such rows are left out. Largest
-    first, ties by date.
+    first, ties by date. Computed as each date's rows minus its NULL-key rows
+    minus its single-row keys, from the key profile and the date totals.
     """
-    counts = counts if counts is not None else key_counts(df, key)
+    profile = profile if profile is not None else key_profile(df, key)
+    totals = totals if totals is not None else date_totals(df, key)
+    singles = (
+        profile.filter(_k(key).isNotNull() & (F.col(APPEARANCES) == 1))
+        .groupBy(date_text(ONLY_DATE).alias(SOURCE_DATE))
+        .agg(F.count(F.lit(1)).alias("_singles"))
+    )
+    dup = F.col(ROWS) - F.col("null_rows") - F.coalesce(F.col("_singles"), F.lit(0))
     return (
-        counts.filter(is_duplicated(key))
-        .groupBy(SOURCE_DATE)
-        .agg(F.sum(ROWS).cast("bigint").alias("duplicate_rows"))
+        totals.join(singles, on=SOURCE_DATE, how="left")
+        .select(SOURCE_DATE, dup.cast("bigint").alias("duplicate_rows"))
+        .filter(F.col("duplicate_rows") > 0)
         .orderBy(F.col("duplicate_rows").desc(), F.col(SOURCE_DATE).asc())
     )
 

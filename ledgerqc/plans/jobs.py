@@ -28,11 +28,13 @@ log = logging.getLogger(__name__)
 EXPORT_NAME = "ledger_combined.parquet"
 
 
-def detect_duplicates(ledger: DataFrame, key: str, counts: DataFrame | None = None) -> DataFrame:
+def detect_duplicates(
+    ledger: DataFrame, key: str, profile: DataFrame | None = None, totals: DataFrame | None = None
+) -> DataFrame:
     """One row: ``total_rows, unique_ids, duplicate_rows, duplicate_rate_pct, most_affected_date``."""
-    counts = counts if counts is not None else duplicates.key_counts(ledger, key)
-    summary = duplicates.duplicate_summary(ledger, key, duplicates.key_profile(ledger, key, counts))
-    per_date = duplicates.duplicates_per_date(ledger, key, counts)
+    profile = profile if profile is not None else duplicates.key_profile(ledger, key)
+    summary = duplicates.duplicate_summary(ledger, key, profile)
+    per_date = duplicates.duplicates_per_date(ledger, key, profile, totals)
     top = duplicates.most_affected_date(ledger, key, per_date).withColumnRenamed(SOURCE_DATE, "most_affected_date")
     return summary.crossJoin(F.broadcast(top))
 
@@ -42,7 +44,8 @@ def handle_duplicates(
     key: str = DEFAULT_KEY,
     remove: bool = False,
     null_keys: str = "collapse",
-    counts: DataFrame | None = None,
+    profile: DataFrame | None = None,
+    totals: DataFrame | None = None,
     view_name: str | None = "ledger_working",
 ) -> tuple[DataFrame, dict]:
     """Logs the duplicate findings and returns the working ledger with them.
@@ -52,8 +55,9 @@ def handle_duplicates(
     published as a temp view for later steps.
     """
     key = resolve_unique_key(ledger, key)
-    counts = counts if counts is not None else duplicates.key_counts(ledger, key)
-    findings = detect_duplicates(ledger, key, counts).first().asDict()
+    profile = profile if profile is not None else duplicates.key_profile(ledger, key)
+    totals = totals if totals is not None else duplicates.date_totals(ledger, key)
+    findings = detect_duplicates(ledger, key, profile, totals).first().asDict()
     log.info(
         "total rows %d, unique ids %d, duplicate rows %d (%.1f%%)",
         findings["total_rows"], findings["unique_ids"], findings["duplicate_rows"], findings["duplicate_rate_pct"],
@@ -61,7 +65,7 @@ def handle_duplicates(
     if findings["most_affected_date"] == "none":
         log.info("no duplicates found")
     else:
-        per_date = duplicates.duplicates_per_date(ledger, key, counts).collect()
+        per_date = duplicates.duplicates_per_date(ledger, key, profile, totals).collect()
         log.warning("duplicate rows by date: %s", [(r[SOURCE_DATE], r["duplicate_rows"]) for r in per_date])
     working = dedupe.keep_latest(ledger, key, null_keys) if remove else ledger
     if view_name:
@@ -118,18 +122,17 @@ def run_pipeline(
 
     ledger = load_ledger(spark, ledger_root)
     key = resolve_unique_key(ledger, key)
-    # The narrow (key, date) aggregate every statistic of the run shares, computed once.
-    counts = materialize(duplicates.key_counts(ledger, key))
-    totals = counts.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("t"), F.count_distinct(SOURCE_DATE).alias("d")
-    ).first()
+    # The two narrow aggregates every statistic of the run shares, each computed once.
+    profile = materialize(duplicates.key_profile(ledger, key))
+    per_day = materialize(duplicates.date_totals(ledger, key))
+    totals = per_day.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("t"), F.count(F.lit(1)).alias("d")).first()
     log.info("loaded %d rows from %d date folders", totals["t"], totals["d"])
 
-    report = duplicate_report(ledger, key, counts=counts).first()
+    report = duplicate_report(ledger, key, profile=profile, totals=per_day).first()
     write_report(report, output_dir)
     body = report_dict(report)
 
-    working, findings = handle_duplicates(ledger, key, remove, counts=counts)
+    working, findings = handle_duplicates(ledger, key, remove, profile=profile, totals=per_day)
     present = [c for c in mandatory if c in working.columns]
     if not present:
         log.warning("none of the mandatory columns were found: %s", list(mandatory))

@@ -53,20 +53,21 @@ def duplicate_report(
     df: DataFrame,
     key: str,
     compare_payloads: bool = True,
-    counts: DataFrame | None = None,
+    profile: DataFrame | None = None,
+    totals: DataFrame | None = None,
     changes: DataFrame | None = None,
 ) -> DataFrame:
     """The one-row report over ``df`` keyed by ``key`` (already resolved).
 
-    The (key, date) aggregate is materialized once (checkpointed) unless
-    ``counts`` is given, so the report's branches share it instead of each
-    re-reading the ledger. ``compare_payloads=False`` skips the copy comparison
+    The key profile is materialized once (checkpointed) unless ``profile`` is
+    given, so the report's branches share it instead of each re-reading the
+    ledger; ``totals`` are the per-date totals (one row per date). ``compare_payloads=False`` skips the copy comparison
     and reports zero copies and no changed columns; ``changes`` supplies copy
     counts computed elsewhere (as incremental state does).
     """
     k = F.col(f"`{key}`")
-    counts = counts if counts is not None else materialize(duplicates.key_counts(df, key))
-    profile = duplicates.key_profile(df, key, counts)
+    profile = profile if profile is not None else materialize(duplicates.key_profile(df, key))
+    totals = totals if totals is not None else duplicates.date_totals(df, key)
     summary = duplicates.duplicate_summary(df, key, profile)
 
     dist = duplicates.appearances_distribution(df, key, profile)
@@ -83,7 +84,7 @@ def duplicate_report(
         [(key, k), ("appearances", F.col("appearances"))],
         "top_duplicate_ids",
     )
-    per_date = duplicates.duplicates_per_date(df, key, counts)
+    per_date = duplicates.duplicates_per_date(df, key, profile, totals)
     per_date_arr = _sorted_list(
         per_date,
         [-F.col("duplicate_rows"), F.col(SOURCE_DATE)],

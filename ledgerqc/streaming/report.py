@@ -19,14 +19,19 @@ same version and nothing is counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerqc.functions.compare import same_value
 from ledgerqc.functions.paths import FILENAME, ROW_IN_FILE, SOURCE_DATE
 from ledgerqc.operators.copies import payload_fields
-from ledgerqc.operators.duplicates import APPEARANCES, ROWS, delivery_rank
+from ledgerqc.operators.duplicates import (
+    ROWS,
+    date_totals_from_counts,
+    delivery_rank,
+    key_profile_from_counts,
+)
 from ledgerqc.plans.report import duplicate_report
 from ledgerqc.sinks.report import write_report
 from ledgerqc.streaming.jobs import _run, _sub
@@ -101,9 +106,13 @@ def copy_counts_from_versions(versions: DataFrame, key: str) -> DataFrame:
 
 def report_from_state(spark: SparkSession, key_dates: DataFrame, versions: DataFrame, key: str) -> DataFrame:
     """The twelve-field report over everything folded into the state so far."""
-    counts = key_dates.withColumn(APPEARANCES, F.sum(ROWS).over(Window.partitionBy(F.col(f"`{key}`"))))
     return duplicate_report(
-        key_dates, key, compare_payloads=False, counts=counts, changes=copy_counts_from_versions(versions, key)
+        key_dates,
+        key,
+        compare_payloads=False,
+        profile=key_profile_from_counts(key_dates, key),
+        totals=date_totals_from_counts(key_dates, key),
+        changes=copy_counts_from_versions(versions, key),
     )
 
 

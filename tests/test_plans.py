@@ -48,7 +48,7 @@ def test_narrow_statistics_read_only_their_columns(unordered):
 def test_core_operators_stay_in_the_jvm(ledger):
     key = "entry_id"
     for df in (
-        duplicate_report(ledger, key, counts=duplicates.key_counts(ledger, key)),
+        duplicate_report(ledger, key, profile=duplicates.key_profile(ledger, key)),
         copies.copy_change_details(ledger, key),
         copies.drop_exact_copies(ledger, key),
         dedupe.version_history(ledger, key),
@@ -60,8 +60,9 @@ def test_core_operators_stay_in_the_jvm(ledger):
 
 
 def test_aggregates_combine_before_the_shuffle(ledger):
-    text = plan(duplicates.key_counts(ledger, "entry_id"))
-    assert "partial_count" in text
+    text = plan(duplicates.key_profile(ledger, "entry_id"))
+    assert "partial_count" in text and "HashAggregate" in text and "SortAggregate" not in text
+    assert text.count("Exchange") == 1
 
 
 def test_no_unchecked_broadcast_of_ledger_rows(ledger):
