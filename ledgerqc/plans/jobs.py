@@ -47,17 +47,25 @@ def handle_duplicates(
     profile: DataFrame | None = None,
     totals: DataFrame | None = None,
     view_name: str | None = "ledger_working",
+    report: dict | None = None,
 ) -> tuple[DataFrame, dict]:
     """Logs the duplicate findings and returns the working ledger with them.
 
     Without removal the working ledger is the input unchanged; with it, the
     latest delivery of each key (``keep_latest``). The working ledger is
-    published as a temp view for later steps.
+    published as a temp view for later steps. A duplicate report already
+    computed for the same ledger (as a dict) supplies the findings directly.
     """
     key = resolve_unique_key(ledger, key)
-    profile = profile if profile is not None else duplicates.key_profile(ledger, key)
-    totals = totals if totals is not None else duplicates.date_totals(ledger, key)
-    findings = detect_duplicates(ledger, key, profile, totals).first().asDict()
+    if report is not None:
+        per_date = [(r[SOURCE_DATE], r["duplicate_rows"]) for r in report["duplicates_per_date"]]
+        findings = {f: report[f] for f in ("total_rows", "unique_ids", "duplicate_rows", "duplicate_rate_pct")}
+        findings["most_affected_date"] = per_date[0][0] if per_date else "none"
+    else:
+        profile = profile if profile is not None else duplicates.key_profile(ledger, key)
+        totals = totals if totals is not None else duplicates.date_totals(ledger, key)
+        findings = detect_duplicates(ledger, key, profile, totals).first().asDict()
+        per_date = None
     log.info(
         "total rows %d, unique ids %d, duplicate rows %d (%.1f%%)",
         findings["total_rows"], findings["unique_ids"], findings["duplicate_rows"], findings["duplicate_rate_pct"],
@@ -65,8 +73,10 @@ def handle_duplicates(
     if findings["most_affected_date"] == "none":
         log.info("no duplicates found")
     else:
-        per_date = duplicates.duplicates_per_date(ledger, key, profile, totals).collect()
-        log.warning("duplicate rows by date: %s", [(r[SOURCE_DATE], r["duplicate_rows"]) for r in per_date])
+        if per_date is None:
+            rows = duplicates.duplicates_per_date(ledger, key, profile, totals).collect()
+            per_date = [(r[SOURCE_DATE], r["duplicate_rows"]) for r in rows]
+        log.warning("duplicate rows by date: %s", per_date)
     working = dedupe.keep_latest(ledger, key, null_keys) if remove else ledger
     if view_name:
         working.createOrReplaceTempView(view_name)
@@ -132,7 +142,7 @@ def run_pipeline(
     write_report(report, output_dir)
     body = report_dict(report)
 
-    working, findings = handle_duplicates(ledger, key, remove, profile=profile, totals=per_day)
+    working, findings = handle_duplicates(ledger, key, remove, profile=profile, totals=per_day, report=body)
     present = [c for c in mandatory if c in working.columns]
     if not present:
         log.warning("none of the mandatory columns were found: %s", list(mandatory))
