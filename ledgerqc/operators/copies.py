@@ -7,10 +7,11 @@ and is *exact* when all payload columns (all but the key and the delivery
 tags) equal the original's by value, NULL equal to NULL.
 
 Plan: a narrow aggregate finds each duplicated key's original by its delivery
-rank (partial aggregation absorbs hot keys); one join tags the key's rows with
-the original's identity; originals and copies are then split by a filter on
-the same tagged rows and joined back on the key, which reuses the tagged
-rows' partitioning. Copies are compared value by value in the JVM.
+rank (partial aggregation absorbs hot keys); one join on the key tags the
+rows of duplicated keys with the original's identity; an aggregate over the
+tagged rows picks each key's original payload, and the copies meet it in a
+join on the key. Both branches read the same shuffle of the ledger by key.
+Copies are compared value by value in the JVM.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerqc.functions.compare import changed_columns
-from ledgerqc.functions.paths import FILENAME, ROW_IN_FILE, SOURCE_DATE
+from ledgerqc.functions.paths import FILENAME, ROW_IN_FILE, SOURCE_DATE, date_text_from_path
 from ledgerqc.operators.duplicates import delivery_rank
 
 ORIG = "orig__"
@@ -63,18 +64,33 @@ def copy_pairs(df: DataFrame, key: str) -> DataFrame:
             F.col(f"{_FIRST}.{ROW_IN_FILE}").alias(f"{ORIG}{ROW_IN_FILE}"),
         )
     )
-    tagged = df.join(firsts, on=key, how="inner")
-    is_original = (F.col(FILENAME) == F.col(f"{ORIG}{FILENAME}")) & (
-        F.col(ROW_IN_FILE) == F.col(f"{ORIG}{ROW_IN_FILE}")
+    # source_date is a function of filename: it is left out of the shuffled rows
+    # and derived again after the joins, so every consumer shuffles the same columns.
+    base = df.drop(SOURCE_DATE)
+    tagged = base.join(firsts, on=key, how="inner").withColumn(
+        "_is_original",
+        (F.col(FILENAME) == F.col(f"{ORIG}{FILENAME}")) & (F.col(ROW_IN_FILE) == F.col(f"{ORIG}{ROW_IN_FILE}")),
     )
-    originals = tagged.filter(is_original).select(
-        k,
-        F.col(FILENAME).alias(f"{ORIG}{FILENAME}"),
-        F.col(SOURCE_DATE).alias(f"{ORIG}{SOURCE_DATE}"),
-        *[F.col(f"`{f.name}`").alias(f"{ORIG}{f.name}") for f in fields],
+    # The original's payload per key, picked by an aggregate over the tagged
+    # rows: the same shuffle on the key feeds both the originals and the copies.
+    originals = tagged.groupBy(k).agg(
+        F.max_by(
+            F.struct(
+                F.col(FILENAME).alias(f"{ORIG}{FILENAME}"),
+                *[F.col(f"`{f.name}`").alias(f"{ORIG}{f.name}") for f in fields],
+            ),
+            F.col("_is_original"),
+        ).alias("_o")
+    ).select(k, "_o.*")
+    copies = tagged.filter(~F.col("_is_original")).drop(f"{ORIG}{FILENAME}", f"{ORIG}{ROW_IN_FILE}", "_is_original")
+    pairs = copies.join(originals, on=key, how="inner").select(
+        *[c for c in copies.columns if c != ROW_IN_FILE],
+        date_text_from_path(FILENAME).alias(SOURCE_DATE),
+        F.col(ROW_IN_FILE),
+        F.col(f"{ORIG}{FILENAME}"),
+        date_text_from_path(f"{ORIG}{FILENAME}").alias(f"{ORIG}{SOURCE_DATE}"),
+        *[F.col(f"`{ORIG}{f.name}`") for f in fields],
     )
-    copies = tagged.filter(~is_original).drop(f"{ORIG}{FILENAME}", f"{ORIG}{ROW_IN_FILE}")
-    pairs = copies.join(originals, on=key, how="inner")
     return pairs.withColumn("changed_columns", changed_columns(fields, "", ORIG))
 
 

@@ -68,3 +68,15 @@ def test_aggregates_combine_before_the_shuffle(ledger):
 def test_no_unchecked_broadcast_of_ledger_rows(ledger):
     text = plan(copies.copy_change_details(ledger, "entry_id"))
     assert "BroadcastHashJoin" not in text.split("AdaptiveSparkPlan")[0] or "isFinalPlan=false" in text
+
+
+def test_copy_comparison_shuffles_the_ledger_once(spark, ledger):
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(copies.copy_change_counts(ledger, "entry_id"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    wide_scans = [line for line in text.splitlines() if "FileScan" in line and "narrative" in line]
+    assert len(wide_scans) == 1
+    assert "ReusedExchange" in text
