@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from urllib.parse import urlparse
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -54,17 +55,25 @@ def report_dict(report: DataFrame | Row | dict) -> dict:
 def write_report(report: DataFrame | Row | dict, output_dir: str) -> str:
     """Creates ``output_dir`` if needed and overwrites ``duplicate_analysis.json`` in it."""
     body = report_dict(report)
-    if output_dir.startswith("file:"):
-        output_dir = "/" + output_dir[len("file:"):].lstrip("/")
-    os.makedirs(output_dir, exist_ok=True)
-    path = os.path.join(output_dir, REPORT_FILE)
-    with open(path, "w", encoding="utf-8") as fh:
-        json.dump(body, fh, indent=2, default=str)
-    return path
+    return write_json(json.dumps(body, indent=2, default=str), output_dir, REPORT_FILE)
 
 
 def write_json(text: str, output_dir: str, name: str) -> str:
-    """Writes ``text`` as ``name`` in ``output_dir`` (created if missing); returns the path."""
+    """Writes ``text`` as ``name`` in ``output_dir`` (created if missing); returns the path.
+
+    Local paths and ``file:`` URIs are written directly; other URIs (``s3://``,
+    ``gs://``, ``hdfs://`` ...) go through PyArrow's file systems.
+    """
+    parsed = urlparse(output_dir)
+    if parsed.scheme and len(parsed.scheme) > 1 and parsed.scheme != "file":
+        import pyarrow.fs as pafs
+
+        fs, base = pafs.FileSystem.from_uri(output_dir)
+        fs.create_dir(base, recursive=True)
+        target = f"{base.rstrip('/')}/{name}"
+        with fs.open_output_stream(target) as out:
+            out.write(text.encode("utf-8"))
+        return f"{output_dir.rstrip('/')}/{name}"
     if output_dir.startswith("file:"):
         output_dir = "/" + output_dir[len("file:"):].lstrip("/")
     os.makedirs(output_dir, exist_ok=True)
