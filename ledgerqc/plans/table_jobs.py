@@ -11,18 +11,22 @@ the session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerqc.operators import approx, checks, copies, dedupe, duplicates, graph, models, profiles
 from ledgerqc.operators.keys import DEFAULT_KEY, key_column_frame, resolve_unique_key
-from ledgerqc.plans.jobs import analysis_job, detect_duplicates
+from ledgerqc.plans.jobs import analysis_job, handle_duplicates
 from ledgerqc.plans.report import REPORT_FIELDS, duplicate_report
 from ledgerqc.session import scratch_path
 from ledgerqc.sinks.parquet import export_parquet
 from ledgerqc.sources.tables import ledger_entries, ledger_from_table, read_table
 from ledgerqc.sources.tree import without_position
 
+log = logging.getLogger(__name__)
+
 
 def _ledger(spark: SparkSession, tables_dir: str, ordered: bool = False) -> tuple[DataFrame, str]:
     """The ledger and its key; ``ordered`` adds each row's position in its file."""
@@ -173,8 +177,11 @@ def rows_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def low_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivery dates below half the median daily row count."""
-    return checks.low_volume_dates(ledger_entries(spark, tables_dir, with_position=False))
+    """Delivery dates below half the median daily row count; an empty ledger is its own warning."""
+    ledger = ledger_entries(spark, tables_dir, with_position=False)
+    if not ledger.take(1):
+        log.warning("no rows available for row-count checks")
+    return checks.low_volume_dates(ledger)
 
 
 def days_without_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,10 +217,18 @@ def health_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.date_health_profile(ledger, key)
 
 
+DETECTION_SCHEMA = (
+    "total_rows bigint, unique_ids bigint, duplicate_rows bigint, duplicate_rate_pct double, most_affected_date string"
+)
+
+
 def detect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Duplicate detection: headline figures and the most affected date."""
+    """Duplicate detection in the run: logs rows of re-sent keys per date, publishes the
+    working rows unchanged as ``ledger_working`` and returns the headline figures."""
     ledger, key = _ledger(spark, tables_dir)
-    return detect_duplicates(ledger, key)
+    _, findings = handle_duplicates(ledger, key, remove=False)
+    fields = ("total_rows", "unique_ids", "duplicate_rows", "duplicate_rate_pct", "most_affected_date")
+    return spark.createDataFrame([tuple(findings[f] for f in fields)], DETECTION_SCHEMA)
 
 
 def analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
