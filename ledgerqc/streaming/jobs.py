@@ -19,6 +19,7 @@ loss or double counting:
 from __future__ import annotations
 
 import json
+import logging
 import sys
 from collections.abc import Iterator
 
@@ -40,6 +41,8 @@ from ledgerqc.streaming.tables import latest_version, write_version
 # Per-key state functions run on executors that need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
 
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -377,6 +380,9 @@ def run_schema_drift_alerts(
             FILENAME, "expected", F.col("columns").alias("got"), (F.col("columns") == F.col("expected")).alias("matches")
         )
         write_version(checked, out_path, batch_id)
+        written = spark.read.parquet(f"{out_path}/v={batch_id}").filter(~F.col("matches"))
+        for r in written.take(20):
+            log.warning("schema drift on arrival: %s has %s, expected %s", r[FILENAME], r["got"], r["expected"])
 
     _run(paths.writeStream.foreachBatch(check), checkpoint)
 
