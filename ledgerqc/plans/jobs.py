@@ -1,7 +1,8 @@
 """End-to-end jobs: duplicate detection and removal, the analysis-only job, the full run.
 
-The full run reads the tree three times at most (a narrow key/date aggregate,
-the copy comparison, the export); the volume and NULL checks then read only the
+The full run reads the tree's key and path columns twice (the per-key profile
+and the per-date totals) and all columns twice (the copy comparison, which
+shuffles once, and the export); the volume and NULL checks then read only the
 columns they need back from the export, or ride on the export itself.
 """
 
