@@ -65,9 +65,13 @@ def test_aggregates_combine_before_the_shuffle(ledger):
     assert text.count("Exchange") == 1
 
 
-def test_no_unchecked_broadcast_of_ledger_rows(ledger):
+def test_no_broadcast_planned_from_file_size_estimates(spark, ledger):
+    # With the recommended settings the static plan broadcasts no side built from ledger rows;
+    # only AQE may, after measuring it.
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
     text = plan(copies.copy_change_details(ledger, "entry_id"))
-    assert "BroadcastHashJoin" not in text.split("AdaptiveSparkPlan")[0] or "isFinalPlan=false" in text
+    assert "isFinalPlan=false" in text
+    assert "BroadcastHashJoin" not in text and "BroadcastExchange" not in text
 
 
 def test_copy_comparison_shuffles_the_ledger_once(spark, ledger):
