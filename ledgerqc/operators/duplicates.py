@@ -216,6 +216,31 @@ def duplicates_per_date(
     )
 
 
+def duplicates_per_file(df: DataFrame, key: str) -> DataFrame:
+    """Per delivered file: ``filename, source_date, row_count, duplicate_rows``.
+
+    As for dates: a file's rows of duplicated keys are its rows minus its
+    NULL-key rows minus the single-row keys delivered in it, from one per-key
+    aggregate (keeping each single-row key's file) and per-file totals.
+    """
+    k = _k(key)
+    singles = (
+        df.filter(k.isNotNull())
+        .groupBy(k)
+        .agg(F.count(F.lit(1)).alias(APPEARANCES), F.min(FILENAME).alias("_file"))
+        .filter(F.col(APPEARANCES) == 1)
+        .groupBy(F.col("_file").alias(FILENAME))
+        .agg(F.count(F.lit(1)).alias("_singles"))
+    )
+    totals = df.groupBy(FILENAME, SOURCE_DATE).agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_if(k.isNull()).alias("_nulls")
+    )
+    dup = F.col("row_count") - F.col("_nulls") - F.coalesce(F.col("_singles"), F.lit(0))
+    return totals.join(singles, on=FILENAME, how="left").select(
+        FILENAME, SOURCE_DATE, F.col("row_count").cast("bigint"), dup.cast("bigint").alias("duplicate_rows")
+    )
+
+
 def most_affected_date(df: DataFrame, key: str, per_date: DataFrame | None = None) -> DataFrame:
     """One row ``source_date``: the date with most duplicated rows (ties: smallest), or ``none``."""
     per_date = per_date if per_date is not None else duplicates_per_date(df, key)

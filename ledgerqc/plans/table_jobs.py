@@ -152,13 +152,7 @@ def version_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicates_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: its rows and the rows of re-sent keys in it."""
     ledger, key = _ledger(spark, tables_dir)
-    counts = duplicates.key_counts(ledger, key, ("filename", "source_date"))
-    return counts.groupBy("filename", "source_date").agg(
-        F.sum("rows").cast("bigint").alias("row_count"),
-        F.coalesce(F.sum(F.when(duplicates.is_duplicated(key), F.col("rows"))), F.lit(0))
-        .cast("bigint")
-        .alias("duplicate_rows"),
-    )
+    return duplicates.duplicates_per_file(ledger, key)
 
 
 def rows_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
