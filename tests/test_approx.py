@@ -100,3 +100,11 @@ def test_sample_is_seeded_and_sized(spark, folder):
     assert abs(len(ka) - f * m) <= 4 * math.sqrt(f * (1 - f) * m) + 1
     keys = {r["entry_id"] for r in duplicates.duplicate_keys(ledger, "entry_id").collect()}
     assert all(k in keys for k, _, _ in ka)
+
+
+def test_frequent_items_keep_string_keys(spark):
+    # Made-up text keys with one hot key and NULLs.
+    rows = [("hot",)] * 300 + [(f"k{i}",) for i in range(500)] + [(None,)] * 4
+    df = spark.createDataFrame(rows, "entry_id string").repartition(3)
+    got = {r["entry_id"]: r["est_appearances"] for r in approx.approx_top_duplicate_ids(df, "entry_id", 3).collect()}
+    assert got["hot"] == 300 and got[None] == 4
