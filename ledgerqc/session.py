@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the plans rely on: the planner never broadcasts on a file-size
 # estimate (compressed Parquet says little about rows in memory); AQE re-plans
@@ -78,3 +81,33 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(spark, "stage")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as a Parquet table under the checkpoint folder and reads it back.
+
+    For intermediate rows that several branches read or that are costly to
+    compute: the table is compressed, survives lost executors, and goes when
+    the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    atexit.register(_remove_stage, spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove_stage(spark: SparkSession, path: str) -> None:
+    """Deletes a table that ``stage`` wrote in this run, if Spark is still there."""
+    with contextlib.suppress(Exception):
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most_rows`` rows, else unchanged.
+
+    For narrow tables that are cheap to count, such as staged ones; a larger
+    table is joined by shuffle.
+    """
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
