@@ -1,8 +1,8 @@
 """Words and word shingles of many texts at once, as numpy arrays over Arrow buffers.
 
 Texts are split on their UTF-8 bytes: a table of 256 flags says which bytes
-belong to words. Every word gets a 64-bit hash of its bytes, with A-Z counted
-as a-z; the hash of a run of words combines theirs. Work goes slice by slice,
+belong to words. Every word gets a 64-bit hash of its bytes, usually with A-Z
+counted as a-z; the hash of a run of words combines theirs. Work goes slice by slice,
 so memory follows the slice (or one long text), not the batch.
 """
 
@@ -102,11 +102,15 @@ def _powers(n: int, cache: dict = {}) -> tuple[np.ndarray, np.ndarray]:
     return up[:n], down[:n]
 
 
-def split_words(part: Slice, is_word: np.ndarray) -> Words:
-    """The words of every row of a slice: the longest runs of bytes flagged in ``is_word``."""
+def split_words(part: Slice, is_word: np.ndarray, fold: bool = True) -> Words:
+    """The words of every row of a slice: the longest runs of bytes flagged in ``is_word``.
+
+    With ``fold``, hashes count A-Z as a-z.
+    """
     data, offsets = part.data, part.offsets
     codes = np.arange(256, dtype=np.uint64)
-    codes[ord("A") : ord("Z") + 1] += np.uint64(32)
+    if fold:
+        codes[ord("A") : ord("Z") + 1] += np.uint64(32)
     codes = mix(codes + np.uint64(1))
     found = []
     at = 0
