@@ -13,6 +13,8 @@ from ledgerqc.llm.credentials import PATTERNS, credentials
 from ledgerqc.llm.decontaminate import benchmark_passages
 from ledgerqc.llm.html_text import main_text
 from ledgerqc.llm.labelled import labelled_sample
+from ledgerqc.llm.line_dedup import without_repeated_lines
+from ledgerqc.llm.near_duplicates import near_duplicate_groups
 from ledgerqc.llm.quality_model import fit_quality, quality
 from ledgerqc.llm.quality_rules import apply_quality_rules
 from ledgerqc.llm.toxicity import fit_toxicity, toxicity
@@ -102,3 +104,15 @@ def _of_kinds(kinds: list[str]) -> Column:
 
 def _written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, compared by pairs of words, and whether it is the one to keep."""
+    groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"), words=2)
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the lines taken out that an earlier line of any document already has."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return without_repeated_lines(documents)
