@@ -81,52 +81,69 @@ def reversal_chain_roots(df: DataFrame, key: str = "entry_id", link: str = "reve
     )
 
 
-def connected_components(
-    df: DataFrame, src: str = "account_id", dst: str = "counterparty_id", node: str = "account_id"
-) -> DataFrame:
-    """``<node>, component_id, component_size``: undirected components, labelled by their smallest node.
+def component_labels(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``node, component`` for every node of the links: the smallest node of its component.
 
-    Nodes are every ``src`` and non-NULL ``dst``; each row with both is an edge.
-    Each round, every node takes the smallest label among itself and its
-    neighbours (an aggregate, so hub nodes are combined map-side), then jumps
-    to its label's label (shortcutting), until no label changes.
+    Each pass points every node at its smallest neighbour, follows the pointers
+    to their ends by doubling, and replaces nodes by those ends. Links inside a
+    group vanish, so at least half of the nodes that still have links drop out
+    per pass; passes go on until no link is left. All joins are between written
+    tables, so the planner can split the rows of a node with many links.
     """
-    edges = df.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
-    ).distinct()
-    both = materialize(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    nodes = (
-        df.select(F.col(src).alias("v")).filter(F.col("v").isNotNull())
-        .unionByName(df.select(F.col(dst).alias("v")).filter(F.col("v").isNotNull()))
-        .distinct()
+    edges = materialize(
+        links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).filter("a <> b").distinct()
     )
-    labels = materialize(
-        nodes.join(both.groupBy(F.col("a").alias("v")).agg(F.min("b").alias("m")), on="v", how="left").select(
-            "v", F.least(F.col("v"), F.coalesce(F.col("m"), F.col("v"))).alias("label")
+    passes = []
+    while not edges.isEmpty():
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        pointers = _followed(
+            materialize(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to")).select(
+                "node", F.least("node", "to").alias("to")
+            ))
         )
-    )
-    for _ in range(MAX_ROUNDS):
-        spread = (
-            both.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), on="b")
-            .groupBy(F.col("a").alias("v"))
-            .agg(F.min("nl").alias("nl"))
+        passes.append(pointers)
+        ends_a = pointers.select(F.col("node").alias("a"), F.col("to").alias("end_a"))
+        ends_b = pointers.select(F.col("node").alias("b"), F.col("to").alias("end_b"))
+        ends = edges.join(ends_a, "a").join(ends_b, "b").filter("end_a <> end_b")
+        edges = materialize(
+            ends.select(F.least("end_a", "end_b").alias("a"), F.greatest("end_a", "end_b").alias("b")).distinct()
         )
-        merged = labels.join(spread, on="v", how="left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+    if not passes:
+        return edges.select(F.col("a").alias("node"), F.col("a").alias("component"))
+    labels = passes.pop()
+    while passes:
+        later = labels.select(F.col("node").alias("to"), F.col("to").alias("end"))
+        labels = materialize(
+            passes.pop().join(later, "to", "left").select("node", F.coalesce("end", "to").alias("to"))
         )
-        jumped = merged.join(
-            merged.select(F.col("v").alias("label"), F.col("label").alias("ll")), on="label", how="left"
-        ).select("v", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        jumped = materialize(jumped)
-        changed = (
-            jumped.join(labels.select("v", F.col("label").alias("old")), on="v")
-            .filter(F.col("label") != F.col("old"))
-            .count()
+    return labels.select("node", F.col("to").alias("component"))
+
+
+def _followed(pointers: DataFrame) -> DataFrame:
+    """``node, to`` with ``to`` moved along the pointers until it points at itself."""
+    while True:
+        onward = pointers.select(F.col("node").alias("to"), F.col("to").alias("next"))
+        moved = materialize(
+            pointers.join(onward, "to").select(
+                "node", F.col("next").alias("to"), (F.col("next") != F.col("to")).alias("moved")
+            )
         )
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
-    return labels.join(sizes, on="label").select(
-        F.col("v").alias(node), F.col("label").alias("component_id"), "component_size"
+        if moved.filter("moved").isEmpty():
+            return moved.select("node", "to")
+        pointers = moved.select("node", "to")
+
+
+def connected_components(
+    df: DataFrame, src: str = "account_id", dst: str = "counterparty_id", node: str = "account_id"
+) -> DataFrame:
+    """``<node>, component_id, component_size``: undirected components, labelled by their smallest node.
+
+    Nodes are every ``src`` and non-NULL ``dst``; each row with both is an edge.
+    """
+    labels = component_labels(df.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna())
+    nodes = df.select(F.explode(F.array(src, dst)).alias("node")).dropna().distinct()
+    named = materialize(
+        nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component_id"))
     )
+    sizes = materialize(named.groupBy("component_id").agg(F.count(F.lit(1)).cast("bigint").alias("component_size")))
+    return named.join(sizes, "component_id").select(F.col("node").alias(node), "component_id", "component_size")
