@@ -121,20 +121,20 @@ def _contents(text: Column, words: int, bits: np.ndarray) -> Column:
     return list_items(text)
 
 
-def _links(pairs: DataFrame, contents: DataFrame, least_percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
+def _compared(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` with the sizes of their full sets, ``n_a`` and ``n_b``, and how much they have in common."""
     left = contents.select(F.col("set_key").alias("a"), F.col("items").alias("items_a"))
     right = contents.select(F.col("set_key").alias("b"), F.col("items").alias("items_b"))
-    same = F.size(F.array_intersect("items_a", "items_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", (F.size("items_a") + F.size("items_b")).alias("n"), same.alias("same"))
-        .filter(100 * F.col("same") >= least_percent * (F.col("n") - F.col("same")))
-        .select("a", "b")
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", F.size("items_a").alias("n_a"), F.size("items_b").alias("n_b"),
+        F.size(F.array_intersect("items_a", "items_b")).alias("same"),
     )
 
 
+def _similar(same: str, least_percent: int) -> Column:
+    return 100 * F.col(same) >= least_percent * (F.col("n_a") + F.col("n_b") - F.col(same))
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     text: str = "text",
@@ -154,10 +154,8 @@ def near_duplicate_groups(
         documents.select(F.col(doc_id).alias("doc_id"), sketches(F.col(text), words).alias("s")).select("doc_id", "s.*"),
         "sketches",
     )
-    members = sketched.filter("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.any_value("bands").alias("bands"), F.min("n_shingles").alias("n")
-    ).select("set_key", "n", F.explode("bands").alias("band"))
-    members = stage(members, "band-members")
+    sets = sketched.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.any_value("bands").alias("bands"))
+    members = stage(sets.select("set_key", F.explode("bands").alias("band")), "band-members")
     common = stage(members.groupBy("band").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1"), "common-bands")
     shared = stage(members.join(broadcast_if_small(common), "band"), "shared-bands")
     labels = _labelled(documents.select(F.col(text).alias("text")), shared, words, least_percent)
@@ -188,77 +186,70 @@ def _labelled(texts: DataFrame, shared: DataFrame, words: int, least_percent: in
         "set-contents",
     )
     weight = stage(shared.groupBy("set_key").agg(F.sum("sets").alias("weight")), "band-weights")
-    weighted = shared.join(broadcast_if_small(weight), "set_key")
     centres = stage(
-        weighted.groupBy("band").agg(F.max(F.struct("weight", "set_key", "n")).alias("c"))
-        .select("band", F.col("c.set_key").alias("b"), F.col("c.n").alias("n_b")),
+        shared.join(broadcast_if_small(weight), "set_key")
+        .groupBy("band").agg(F.max(F.struct("weight", "set_key"))["set_key"].alias("b")),
         "band-centres",
     )
-    close = 100 * F.least("n", "n_b") >= least_percent * F.greatest("n", "n_b")
-    pairs = stage(
-        shared.join(broadcast_if_small(centres), "band").filter(close & (F.col("set_key") != F.col("b")))
-        .select(F.least("set_key", "b").alias("a"), F.greatest("set_key", "b").alias("b")).distinct(),
-        "centre-pairs",
-    )
-    links = stage(_links(pairs, contents, least_percent), "centre-links")
+    pairs = shared.join(broadcast_if_small(centres), "band").filter("set_key <> b")
+    pairs = stage(pairs.select(F.col("set_key").alias("a"), "b").distinct(), "centre-pairs")
+    compared = stage(_compared(pairs, contents), "compared-with-centre")
+    links = compared.filter(_similar("same", least_percent)).select("a", "b")
     labels = stage(component_labels(links).withColumnRenamed("node", "set_key"), "centre-components")
-    more = stage(_links(_open_pairs(shared, centres, labels, contents, least_percent), contents, least_percent), "more-links")
+    rest = stage(_open_pairs(compared, labels, contents, least_percent), "open-pairs")
+    more = stage(_compared(rest, contents).filter(_similar("same", least_percent)).select("a", "b"), "more-links")
     if more.isEmpty():
         return labels
     return stage(component_labels(links.unionByName(more)).withColumnRenamed("node", "set_key"), "all-components")
 
 
-def _open_pairs(
-    shared: DataFrame, centres: DataFrame, labels: DataFrame, contents: DataFrame, least_percent: int
-) -> DataFrame:
-    """Pairs ``a, b`` that share a band, are in different components and can be similar enough.
+def _open_pairs(compared: DataFrame, labels: DataFrame, contents: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs ``a, b`` with the same centre that are in different components and can be similar enough.
 
-    One of each pair is outside the component of the band's centre. A shingle
-    that no other candidate has can't be common to a pair, which bounds the
-    similarity without comparing the sets.
+    One of each pair is outside the centre's component. What two sets have in
+    common is partly in the centre, at most as much as either has in common
+    with it, and partly beside it. The second part is counted by a join on the
+    shingles that the centre lacks, so sets that only resemble the centre are
+    never paired.
     """
-    named = shared.join(broadcast_if_small(labels), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key")
-    )
-    centre = centres.select("band", F.col("b").alias("set_key")).join(broadcast_if_small(labels), "set_key", "left")
-    centre = stage(centre.select("band", F.coalesce("component", "set_key").alias("main")), "main-components")
-    placed = stage(named.join(broadcast_if_small(centre), "band"), "placed-sets")
-    divided = stage(
-        placed.groupBy("band").agg(F.max(F.col("component") != F.col("main")).alias("divided"), F.count(F.lit(1)).alias("k"))
-        .filter("divided AND k > 2").select("band"),
-        "divided-bands",
-    )
-    placed = placed.join(broadcast_if_small(divided), "band", "left_semi")
-    involved = stage(placed.select("set_key").distinct(), "involved-sets")
-    once = (
-        contents.join(broadcast_if_small(involved), "set_key", "left_semi")
-        .select("set_key", F.explode("items").alias("item"))
-        .groupBy("item")
-        .agg(F.min("set_key").alias("set_key"), F.count(F.lit(1)).alias("sets"))
-        .filter("sets = 1")
-    )
-    own = stage(once.groupBy("set_key").agg(F.count(F.lit(1)).alias("own")), "own-shingles")
+    named = labels.select(F.col("set_key").alias("a"), "component")
+    mains = labels.select(F.col("set_key").alias("b"), F.col("component").alias("main"))
     placed = stage(
-        placed.join(broadcast_if_small(own), "set_key", "left").select(
-            "band", "set_key", "component", "main", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("most")
-        ).filter(100 * F.col("most") >= least_percent * F.col("n")),
-        "open-sets",
-    )
-    x = placed.filter("component <> main").select(
-        "band", F.col("set_key").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"), F.col("most").alias("ma")
+        compared.join(broadcast_if_small(named), "a", "left").join(broadcast_if_small(mains), "b", "left").select(
+            F.col("b").alias("centre"), "a", F.col("n_a").alias("n"), "same", F.coalesce("component", "a").alias("component"),
+            (F.coalesce("component", "a") == F.coalesce("main", "b")).alias("mainly"),
+        ),
+        "placed-sets",
     )
-    y = placed.select(
-        "band", F.col("set_key").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"),
-        F.col("most").alias("mb"), (F.col("component") == F.col("main")).alias("mainly"),
+    divided = placed.groupBy("centre").agg(F.min("mainly").alias("whole"), F.count(F.lit(1)).alias("sets"))
+    divided = stage(divided.filter("sets > 1 AND NOT whole").select("centre"), "divided-centres")
+    placed = stage(placed.join(broadcast_if_small(divided), "centre", "left_semi"), "divided-sets")
+    left = contents.select(F.col("set_key").alias("a"), F.col("items").alias("items_a"))
+    right = contents.select(F.col("set_key").alias("centre"), F.col("items").alias("items_b"))
+    beside = stage(
+        placed.join(left, "a").join(right, "centre")
+        .select(*placed.columns, F.explode(F.array_except("items_a", "items_b")).alias("item")),
+        "shingles-beside-centre",
     )
-    most = F.least("ma", "mb")
-    return (
-        x.join(y, "band")
-        .filter((F.col("ca") != F.col("cb")) & (F.col("mainly") | (F.col("a") < F.col("b"))))
-        .filter(100 * most >= least_percent * (F.col("na") + F.col("nb") - most))
-        .select("a", "b")
-        .distinct()
+
+    def paired(sets: DataFrame, on: list[str]) -> DataFrame:
+        """Sets outside the centre's component with those of other components, if their sizes allow a link."""
+        outside = sets.filter("NOT mainly").drop("mainly").withColumnsRenamed(
+            {"n": "n_a", "same": "same_a", "component": "component_a"}
+        )
+        others = sets.withColumnsRenamed({"a": "b", "n": "n_b", "same": "same_b", "component": "component_b"})
+        sizes = 100 * F.least("n_a", "n_b") >= least_percent * F.greatest("n_a", "n_b")
+        once = F.col("mainly") | (F.col("a") < F.col("b"))
+        return outside.join(others, on).filter((F.col("component_a") != F.col("component_b")) & sizes & once)
+
+    in_centre = F.least("same_a", "same_b")
+    alike = paired(placed, ["centre"]).withColumn("most", in_centre).filter(_similar("most", least_percent)).select("a", "b")
+    by_item = (
+        paired(beside, ["centre", "item"]).groupBy("centre", "a", "b", "n_a", "n_b", in_centre.alias("inside"))
+        .agg(F.count(F.lit(1)).alias("beside"))
+        .withColumn("most", F.col("inside") + F.col("beside")).filter(_similar("most", least_percent)).select("a", "b")
     )
+    return alike.unionByName(by_item).distinct()
 
 
 def without_near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
