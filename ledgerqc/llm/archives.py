@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import sys
 from collections.abc import Iterator
@@ -95,7 +96,7 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[BinaryIO]:
             file = pa.BufferReader(content.as_buffer())
             packed = file.read(2) == b"\x1f\x8b"
             file.seek(0)
-            yield gzip.GzipFile(fileobj=file) if packed else file
+            yield gzip.GzipFile(fileobj=file) if packed else io.BufferedReader(file)
 
 
 def _in_batches(rows: Iterator[tuple[int, dict]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
