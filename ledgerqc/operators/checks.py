@@ -87,11 +87,9 @@ def low_volume_dates(
 def warn_low_volume(low: list, total_dates: int) -> None:
     """Logs the volume findings of a run: no rows at all, low dates, or healthy."""
     if total_dates == 0:
-        log.warning("no rows available for row-count checks")
-    elif low:
-        log.warning("dates with low row counts: %s", [r[SOURCE_DATE] for r in low])
-    else:
-        log.info("all dates have healthy row counts")
+        log.warning("volume: the ledger is empty")
+    for r in low:
+        log.warning("volume: %s has %d rows, the median day %g", r[SOURCE_DATE], r["row_count"], r["median_row_count"])
 
 
 def missing_delivery_dates(df: DataFrame) -> DataFrame:

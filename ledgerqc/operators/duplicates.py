@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerqc.functions.paths import FILENAME, ROW_IN_FILE, SOURCE_DATE, valid_date
+from ledgerqc.session import materialize
 
 ROWS = "rows"
 APPEARANCES = "appearances"
@@ -150,11 +151,12 @@ def duplicate_keys(df: DataFrame, key: str, profile: DataFrame | None = None) ->
 def duplicated_rows(df: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
     """All rows of duplicated keys, the first delivery included; NULL keys never match.
 
-    A semi join against the duplicated keys; AQE broadcasts the key side only
-    when its measured size allows and splits a skewed key's partition otherwise.
+    A semi join against the duplicated keys. These are written first: between
+    two plain shuffles the planner can split the rows of a very frequent key,
+    which it can't while one side is still an aggregate.
     """
-    keys = keys if keys is not None else duplicate_keys(df, key)
-    return df.join(keys.select(_k(key)), on=key, how="left_semi")
+    keys = materialize((keys if keys is not None else duplicate_keys(df, key)).select(_k(key)))
+    return df.join(keys, on=key, how="left_semi")
 
 
 def appearances_distribution(df: DataFrame, key: str, profile: DataFrame | None = None) -> DataFrame:

@@ -18,20 +18,18 @@ FALLBACK_KEYS = ("entry_id", "transaction_id")
 
 
 def resolve_unique_key(columns: DataFrame | Iterable[str], requested: str = DEFAULT_KEY) -> str:
-    """The requested column if present (case-sensitive), else ``entry_id``, else ``transaction_id``.
+    """Name of the column that identifies an entry: ``requested`` or, without it, the first of FALLBACK_KEYS.
 
-    Falling back logs a warning; with none of them present a ``ValueError``
-    lists the sorted column names.
+    Names are case-sensitive. A table with none of them can't be checked for
+    duplicates, which is a ``ValueError``.
     """
-    names = [c for c in (columns.columns if isinstance(columns, DataFrame) else columns) if c != ROW_IN_FILE]
-    present = set(names)
-    if requested in present:
-        return requested
-    for fallback in FALLBACK_KEYS:
-        if fallback in present:
-            log.warning("unique key %r not found; falling back to %r", requested, fallback)
-            return fallback
-    raise ValueError(f"no suitable unique key found; available columns: {sorted(present)}")
+    available = set(columns.columns if isinstance(columns, DataFrame) else columns) - {ROW_IN_FILE}
+    choices = [name for name in (requested, *FALLBACK_KEYS) if name in available]
+    if not choices:
+        raise ValueError(f"entries have no key column: wanted {requested!r}, the table has {sorted(available)}")
+    if choices[0] != requested:
+        log.warning("entries are identified by %r, as the table has no column %r", choices[0], requested)
+    return choices[0]
 
 
 def key_column_frame(spark: SparkSession, df: DataFrame, requested: str = DEFAULT_KEY) -> DataFrame:

@@ -161,11 +161,13 @@ def amount_anomaly_scores(
 
     ``score = 0.6745 * |amount - median| / MAD`` with approximate group
     medians; groups with a zero MAD fall back to the mean absolute deviation.
-    Rows whose account the master does not know are flagged as well.
+    A row without an amount has no score. Rows whose account the master does not know are flagged as well.
     """
     amount = F.col("amount").cast("double")
     typed = ledger.withColumn("_type", fold_text("entry_type")).withColumn("_amount", amount)
-    group = ["account_id", "_type"]
+    # Rows without an entry type are a group of their own, which a join on NULL would lose.
+    typed = typed.withColumn("_group", F.coalesce("_type", F.lit("\0")))
+    group = ["account_id", "_group"]
     medians = typed.groupBy(*group).agg(
         F.percentile_approx("_amount", 0.5, 1000).alias("median_amount"), F.count("_amount").alias("group_rows")
     )
@@ -175,7 +177,7 @@ def amount_anomaly_scores(
     )
     scored = dev.join(mads, on=group, how="left")
     spread = F.when(F.col("mad") > 0, F.col("mad") / F.lit(0.6745)).otherwise(F.col("mean_dev") * F.lit(1.2533))
-    score = F.when(spread > 0, F.col("_dev") / spread).otherwise(F.lit(0.0))
+    score = F.when(spread > 0, F.col("_dev") / spread).when(F.col("_dev") == 0, F.lit(0.0))
     out = scored.select(
         F.col("entry_id"), F.col(FILENAME).alias("filename"), "account_id",
         F.col("_type").alias("entry_type"), F.col("amount"), "median_amount", "group_rows",

@@ -27,6 +27,7 @@ from ledgerqc.sources.tree import load_ledger
 log = logging.getLogger(__name__)
 
 EXPORT_NAME = "ledger_combined.parquet"
+MISMATCHES_NAME = "schema_mismatches.parquet"
 
 
 def detect_duplicates(
@@ -126,10 +127,9 @@ def run_pipeline(
     footers = materialize(file_footers(spark, ledger_root))
     drift = schema.schema_drift(footers).filter(~F.col("matches"))
     drift_files = drift.count()
-    for r in drift.take(20):
-        log.warning("schema mismatch on %s: expected %s, got %s", r["filename"], r["expected"], r["got"])
-    if drift_files == 0:
-        log.info("all files share the first file's column names")
+    drift_path = f"{output_dir.rstrip('/')}/{MISMATCHES_NAME}"
+    drift.write.mode("overwrite").parquet(drift_path)
+    (log.warning if drift_files else log.info)("%d files differ from the first in their columns: %s", drift_files, drift_path)
 
     ledger = load_ledger(spark, ledger_root)
     key = resolve_unique_key(ledger, key)

@@ -88,7 +88,10 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 schema = footer.schema_arrow
                 rows.append(footer.metadata.num_rows)
             columns.append(list(schema.names))
-            types.append([arrow_type_name(f.type) for f in schema])
+            # Spark reads the old 96-bit timestamps as instants; Arrow shows no difference.
+            leaves = [footer.schema.column(i) for i in range(len(footer.schema))]
+            old_times = {leaf.path for leaf in leaves if leaf.physical_type == "INT96"}
+            types.append(["timestamp" if f.name in old_times else arrow_type_name(f.type) for f in schema])
         yield pd.DataFrame({"path": batch["path"], "columns": columns, "types": types, "rows": rows})
 
 

@@ -21,15 +21,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_position(df: DataFrame) -> F.Column:
-    """Orderable position of each row in its table, taken from the scan's metadata.
+def table_position() -> F.Column:
+    """Orderable position of each row in its table: part file, then row, from the scan's metadata.
 
-    For a one-file table this is the row index; for a table of several part
-    files it is (part file, row index), assuming parts are named in write order.
-    Must be used on a DataFrame straight from ``spark.read``.
+    Parts are taken to be named in write order. Must be used on a DataFrame
+    straight from ``spark.read``.
     """
-    if len(df.inputFiles()) <= 1:
-        return F.col("_metadata.row_index")
     return F.struct(F.col("_metadata.file_name").alias("part"), F.col("_metadata.row_index").alias("row"))
 
 
@@ -44,7 +41,7 @@ def ledger_from_table(
     _check_reserved(payload)
     cols = [F.col(f"`{c}`") for c in payload] + [F.col(f"`{path_col}`").alias(FILENAME)]
     if with_position:
-        cols.append(table_position(raw).alias(ROW_IN_FILE))
+        cols.append(table_position().alias(ROW_IN_FILE))
     return payload_then_tags(with_source_date(raw.select(*cols)))
 
 

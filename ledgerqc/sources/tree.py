@@ -8,7 +8,10 @@ path (``source_date``) and its position in the file (``row_in_file``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.errors import PySparkException as SparkException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -21,6 +24,8 @@ from ledgerqc.functions.paths import (
     relative_to_root,
 )
 
+log = logging.getLogger(__name__)
+
 _RESERVED = (FILENAME, SOURCE_DATE, ROW_IN_FILE)
 
 
@@ -37,14 +42,14 @@ def scan_tree(spark: SparkSession, root: str, with_position: bool = True) -> Dat
     """All Parquet files under ``root``, at any depth, with ``filename`` and ``row_in_file``.
 
     Files and folders whose names start with ``_`` or ``.`` are skipped, as Spark's
-    file sources do. The schema comes from the files; drift between files is
-    reported by the schema checks, not here.
+    file sources do. A column that only some files have is NULL in the others;
+    the schema checks report such drift.
     """
     reader = (
         spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
     )
     try:
-        raw = reader.parquet(root)
+        raw = _all_columns(reader, root)
     except AnalysisException as exc:
         raise FileNotFoundError(f"no readable Parquet files under {root!r}") from exc
     _check_reserved(raw.columns)
@@ -58,6 +63,15 @@ def scan_tree(spark: SparkSession, root: str, with_position: bool = True) -> Dat
     return raw.select(*cols)
 
 
+def _all_columns(reader: DataFrameReader, root: str) -> DataFrame:
+    """The files' rows with the columns of all files, or of one file if their types don't fit together."""
+    try:
+        return reader.option("mergeSchema", "true").parquet(root)
+    except SparkException as exc:
+        log.warning("columns of different types in %s, columns of one file are read: %s", root, str(exc)[:200])
+        return reader.option("mergeSchema", "false").parquet(root)
+
+
 def with_source_date(df: DataFrame, filename: str = FILENAME) -> DataFrame:
     """Adds ``source_date``: the first ``dddd-dd-dd`` text in ``filename``, ``''`` if none."""
     return df.withColumn(SOURCE_DATE, date_text_from_path(filename))

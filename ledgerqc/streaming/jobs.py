@@ -35,8 +35,8 @@ from ledgerqc.functions.paths import FILENAME, ROW_IN_FILE, SOURCE_DATE, valid_d
 from ledgerqc.operators.checks import LOW_VOLUME_RATIO, undated_rows
 from ledgerqc.operators.dedupe import keep_latest
 from ledgerqc.sources.footers import _FOOTER_SCHEMA, _read_footers
-from ledgerqc.streaming.sources import delivery_stream, with_arrival
-from ledgerqc.streaming.tables import latest_version, write_version
+from ledgerqc.streaming.sources import ANY_AGE, delivery_stream, with_arrival
+from ledgerqc.streaming.tables import committed_numbers, latest_version, write_version
 
 # Per-key state functions run on executors that need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -305,8 +305,9 @@ def current_state(spark: SparkSession, table: str, key: str, schema: T.StructTyp
     base = latest_version(spark, _sub(table, "base"))
     base_upto = -1
     if base is not None:
-        base_upto = base.agg(F.max("_upto")).first()[0]
-        parts.append(base.drop("_upto"))
+        # A base is numbered by the last delta that it contains.
+        base_upto = committed_numbers(spark, _sub(table, "base"))[-1]
+        parts.append(base)
     try:
         deltas = spark.read.parquet(_sub(table, "deltas")).filter(F.col("batch") > base_upto).drop("batch")
         parts.append(deltas)
@@ -324,12 +325,9 @@ def current_state(spark: SparkSession, table: str, key: str, schema: T.StructTyp
 
 def compact(spark: SparkSession, table: str, key: str, schema: T.StructType, null_keys: str = "collapse") -> None:
     """Folds all deltas into a new base version, so reads stop merging old deltas."""
-    try:
-        last = spark.read.parquet(_sub(table, "deltas")).agg(F.max("batch")).first()[0]
-    except AnalysisException:
-        return
-    state = current_state(spark, table, key, schema, null_keys).withColumn("_upto", F.lit(last))
-    write_version(state, _sub(table, "base"), int(last))
+    batches = committed_numbers(spark, _sub(table, "deltas"), "batch")
+    if batches and batches[-1] not in committed_numbers(spark, _sub(table, "base")):
+        write_version(current_state(spark, table, key, schema, null_keys), _sub(table, "base"), batches[-1])
 
 
 # Schema drift on arrival ---------------------------------------------------
@@ -352,6 +350,7 @@ def run_schema_drift_alerts(
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
+        .option("maxFileAge", ANY_AGE)
         .load(root)
         .select("path")
     )

@@ -21,6 +21,10 @@ from ledgerqc.functions.paths import (
 )
 
 
+# Copied files keep old modification times, so a stream must not pass over files for their age.
+ANY_AGE = "36500d"
+
+
 def delivery_stream(
     spark: SparkSession,
     root: str,
@@ -30,12 +34,13 @@ def delivery_stream(
     """Streaming DataFrame of the rows of new delivery files under ``root``.
 
     ``schema`` is the payload schema of the deliveries (a stream cannot infer
-    it); files are taken oldest first, ``max_files_per_trigger`` at a time.
+    it); files are taken oldest first, whatever their age, ``max_files_per_trigger`` at a time.
     """
     reader = (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -9,8 +9,6 @@ state. Only results bounded by dates or files are kept this way.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 VERSION = "v"
 
@@ -20,20 +18,22 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{VERSION}={version}")
 
 
-def _versions(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def committed_numbers(spark: SparkSession, path: str, name: str = VERSION) -> list[int]:
+    """Numbers n of the folders ``<name>=n`` under ``path`` whose write is complete, in order; empty tables count."""
+    jvm = spark._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    entries = [e.getPath() for e in files.listStatus(folder)]
+    return sorted(
+        int(p.getName().removeprefix(f"{name}="))
+        for p in entries
+        if p.getName().startswith(f"{name}=") and files.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+    )
 
 
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """The newest version of the table (older than ``before`` if given), or None if there is none."""
-    all_versions = _versions(spark, path)
-    if all_versions is None or VERSION not in all_versions.columns:
-        return None
-    candidates = all_versions if before is None else all_versions.filter(F.col(VERSION) < before)
-    newest = candidates.agg(F.max(VERSION)).first()[0]
-    if newest is None:
-        return None
-    return all_versions.filter(F.col(VERSION) == newest).drop(VERSION)
+    numbers = [n for n in committed_numbers(spark, path) if before is None or n < before]
+    return spark.read.parquet(f"{path.rstrip('/')}/{VERSION}={numbers[-1]}") if numbers else None
