@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 GRAM_LENGTHS = (4, 5)
 FEATURES = 2000
 LEAST_TEXTS = 4
+TABLE_BITS = 20
 STEPS = 300
 #: Texts are scanned in small pieces, whose arrays fit the processor's cache.
 PIECE_BYTES = 1 << 16
@@ -62,13 +63,13 @@ def fit_toxicity(sample: Sample) -> ToxicityModel:
     y, weights = sample.labels, sample.weights
     if len(set(y.tolist())) < 2:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 30.0 if len(y) and y[0] == 1 else -30.0)
-    each = [_grams_of(t) for t in sample.texts]
+    likely = _likely_slots(sample)
+    each = [grams[likely[_slot(grams, TABLE_BITS)]] for grams in map(_grams_of, sample.texts)]
     grams, index = np.unique(np.concatenate(each), return_inverse=True)
     row = np.repeat(np.arange(len(each)), [len(x) for x in each])
     toxic = np.bincount(index[y[row] == 1], minlength=len(grams)).astype(float)
     other = np.bincount(index[y[row] == 0], minlength=len(grams)).astype(float)
-    ratio = np.log((toxic + 1) / (toxic + 1).sum()) - np.log((other + 1) / (other + 1).sum())
-    worth = np.where(toxic + other >= LEAST_TEXTS, np.abs(ratio) * np.sqrt(toxic + other), 0)
+    ratio, worth = _ratio_and_worth(toxic, other)
     chosen = np.sort(np.argsort(-worth, kind="stable")[:FEATURES])
     place = np.full(len(grams), -1)
     place[chosen] = np.arange(len(chosen))
@@ -79,6 +80,21 @@ def fit_toxicity(sample: Sample) -> ToxicityModel:
     return ToxicityModel(grams[chosen], slope * ratio[chosen], bias)
 
 
+def _ratio_and_worth(toxic: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-count ratios from the numbers of texts with each feature, and how much each tells."""
+    ratio = np.log((toxic + 1) / (toxic + 1).sum()) - np.log((other + 1) / (other + 1).sum())
+    return ratio, np.where(toxic + other >= LEAST_TEXTS, np.abs(ratio) * np.sqrt(toxic + other), 0)
+
+
+def _likely_slots(sample: Sample) -> np.ndarray:
+    """Which hashes of n-grams can be among the best features, so that only these n-grams are held in memory."""
+    counts = np.zeros((2, 1 << TABLE_BITS))
+    for text, label in zip(sample.texts, sample.labels, strict=True):
+        counts[label, _slot(_grams_of(text), TABLE_BITS)] += 1
+    worth = _ratio_and_worth(counts[1], counts[0])[1]
+    return worth >= max(np.partition(worth, -2 * FEATURES)[-2 * FEATURES], 1e-9)
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression with shrunken slopes, by gradient steps of adaptive size."""
     theta, first, second = np.zeros(x.shape[1] + 1), 0.0, 0.0
@@ -91,9 +107,9 @@ def _logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[np.nda
     return theta[:-1], float(theta[-1])
 
 
-def _slot(grams: np.ndarray) -> np.ndarray:
-    """A 16-bit hash, to pass over nearly all n-grams that are no features."""
-    return ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.int64)
+def _slot(grams: np.ndarray, bits: int = 16) -> np.ndarray:
+    """A short hash, to pass over nearly all n-grams that are no features."""
+    return ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
