@@ -195,8 +195,12 @@ def repeated_lines(documents: DataFrame, text: str = "text", doc_id: str = "doc_
 
 
 def _possible(n: str, at: str, m: str, at_m: str) -> Column:
-    """Whether sets of ``n`` and ``m`` shingles that share those at the given places can match."""
-    most = 1 + F.least(F.col(n) - F.col(at), F.col(m) - F.col(at_m)) - 1 + F.least(at, at_m)
+    """Whether sets of ``n`` and ``m`` shingles can match if those at the given places are the first they share.
+
+    Two sets are joined on every rare shingle they share, the first included,
+    so a matching pair always passes there.
+    """
+    most = F.least(F.col(n) - F.col(at), F.col(m) - F.col(at_m))
     return (100 * F.least(n, m) >= LEAST_PERCENT * F.greatest(n, m)) & (
         100 * most >= LEAST_PERCENT * (F.col(n) + F.col(m) - most)
     )
