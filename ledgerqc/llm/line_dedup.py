@@ -7,10 +7,10 @@ first stays, by document id and place in the document.
 
 The join orders each line's shingles by rarity. If two sets match, their first
 fifths share a shingle, so only those are joined. Size and position of the
-shared shingle rule out most pairs, and the rest are compared in full. A
-shingle's rarity is that of its rarest word, counted over all documents in a
-table of hashed words; words that share an entry only make the order less
-sharp.
+shared shingle rule out most pairs, and the rest are compared in full. Rarity is
+counted over all documents in a table of hashed shingles, so a passage that
+many lines share comes last in each; shingles that share an entry only make the
+order less sharp.
 """
 
 from __future__ import annotations
@@ -33,21 +33,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
-COUNT_BITS = 16
+COUNT_BITS = 20
 _RARITY_BITS, _TOKEN_BITS = 6, 42
 
 _LINES = "array<struct<line: int, key: bigint, n: int, tokens: array<bigint>>>"
 
 
-def word_counts(texts: DataFrame) -> np.ndarray:
-    """How often the words of each hash occur in a table with one column of texts."""
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How often the shingles of each hash occur in the lines of a table with one column of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for batch in batches:
             for part in slices(batch.column(0)):
-                hashes = split_words(part, not_white_space()).hashes
-                total += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
+                runs, _ = _shingles(_by_line(part)[0])
+                total += np.bincount(_slot(runs), minlength=len(total))
         slot = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(slot, pa.int32()), pa.array(total[slot])], names=["slot", "n"])
 
@@ -57,6 +57,11 @@ def word_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
+def _slot(runs: np.ndarray) -> np.ndarray:
+    """The entry of each shingle in the table of counts."""
+    return (runs >> np.uint64(_TOKEN_BITS - COUNT_BITS)).astype(np.int64)
+
+
 def _by_line(part: Slice) -> tuple[Slice, np.ndarray, np.ndarray]:
     """The slice with lines as its rows, the text that each line is in, and its number there."""
     breaks = np.flatnonzero(part.data == 10) + 1
@@ -69,18 +74,20 @@ def _by_line(part: Slice) -> tuple[Slice, np.ndarray, np.ndarray]:
     return Slice(0, part.data, np.append(starts[order], len(part.data))), text, number
 
 
-def _tokens(lines: Slice, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's different shingles, rarest first, and where each line's begin."""
+def _shingles(lines: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all lines in text order, and the line of each."""
     words = split_words(lines, not_white_space())
-    row = np.repeat(np.arange(len(lines.offsets) - 1), np.diff(words.bounds))
     runs = run_hashes(words.hashes, SHINGLE_WORDS) >> np.uint64(64 - _TOKEN_BITS)
-    each = rarity[(words.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
-    rarest = each[: len(runs)].copy()
-    for j in range(1, SHINGLE_WORDS):
-        np.minimum(rarest, each[j : len(runs) + j], out=rarest)
-    inside = np.arange(len(runs)) + SHINGLE_WORDS <= words.bounds[1:][row[: len(runs)]]
-    tokens = (rarest.astype(np.uint64) << np.uint64(_TOKEN_BITS)) | runs
-    return distinct(tokens[inside], row[: len(runs)][inside], len(lines.offsets) - 1)
+    row = np.repeat(np.arange(len(lines.offsets) - 1), np.diff(words.bounds))[: len(runs)]
+    inside = np.arange(len(runs)) + SHINGLE_WORDS <= words.bounds[1:][row]
+    return runs[inside], row[inside]
+
+
+def _tokens(lines: Slice, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's different shingles, rarest first, and where each line's begin."""
+    runs, row = _shingles(lines)
+    tokens = (rarity[_slot(runs)].astype(np.uint64) << np.uint64(_TOKEN_BITS)) | runs
+    return distinct(tokens, row, len(lines.offsets) - 1)
 
 
 def _lines(text: Column, counts: np.ndarray, wanted: np.ndarray | None = None) -> Column:
@@ -148,7 +155,7 @@ def repeated_lines(documents: DataFrame, text: str = "text", doc_id: str = "doc_
     with the same id and text are one document and share the result.
     """
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
-    counts = word_counts(texts.select("text"))
+    counts = shingle_counts(texts.select("text"))
     lines = stage(
         texts.select("doc_id", "text_key", F.explode(_lines(F.col("text"), counts)).alias("l"))
         .select("doc_id", "text_key", "l.*"),
