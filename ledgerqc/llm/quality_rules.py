@@ -2,10 +2,12 @@
 
 Every text gives two histograms: the classes of its characters, and its common
 words. A language's reference is the mean of the histograms of all its texts
-that pass the counting rules. A text is dropped if its histograms are further,
-by Jensen-Shannon distance, from every language's reference than the limits
-allow. Histograms of short texts say little, so each comparison needs a least
-length; below it a text passes.
+that pass the counting rules. A text is dropped if no language's reference is
+near it, by Jensen-Shannon distance, in both. The limit for words follows from
+the reference: it lies below the distance of a text without any common word.
+Languages that hardly use the common words are told by characters alone.
+Histograms of short texts say little, so each comparison needs a least length;
+below it a text passes.
 """
 
 from __future__ import annotations
@@ -43,11 +45,14 @@ COMMON_WORDS = (
 CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,", ";:'\"()-", "!?", SYMBOLS)
 N_CLASSES = len(CLASSES) + 3
 
-#: Largest distance from the nearest reference, and the words a text needs to be compared.
+#: Largest distance from a reference, and the words a text needs to be compared.
 MOST_CHARACTER_DISTANCE = 0.25
 CHARACTER_LEAST_WORDS = 10
-MOST_WORD_DISTANCE = 0.45
 WORD_LEAST_WORDS = 100
+#: The limit for words, as a share of the distance of a text without common words.
+WORD_LIMIT_SHARE = 0.75
+#: Share of common words from which a language's texts are compared by words.
+LEAST_COMMON_SHARE = 0.05
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = ", ".join(f"{c} bigint" for c in _COUNTS) + ", histogram array<float>"
@@ -142,15 +147,22 @@ def measures(text: Column) -> Column:
 
 
 def distances(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance, from 0 to 1, of each histogram to the nearest reference."""
-    nearest = np.ones(len(histograms))
-    for reference in references:
+    """Jensen-Shannon distance, from 0 to 1, of each histogram (row) to each reference (column)."""
+    found = np.ones((len(histograms), len(references)))
+    for i, reference in enumerate(references):
         middle = (histograms + reference) / 2
         total = np.zeros(len(histograms))
         for side in (histograms, np.broadcast_to(reference, histograms.shape)):
             total += (side * np.log2(np.where(side > 0, side, 1) / np.where(middle > 0, middle, 1))).sum(1) / 2
-        nearest = np.minimum(nearest, np.sqrt(np.maximum(total, 0)))
-    return nearest
+        found[:, i] = np.sqrt(np.maximum(total, 0))
+    return found
+
+
+def word_limits(references: np.ndarray) -> np.ndarray:
+    """Largest word distance from each reference; 1, which all texts meet, for languages that lack the common words."""
+    without = np.zeros((1, references.shape[1]))
+    without[0, -1] = 1
+    return np.where(1 - references[:, -1] >= LEAST_COMMON_SHARE, WORD_LIMIT_SHARE * distances(without, references)[0], 1)
 
 
 def apply_quality_rules(
@@ -184,16 +196,25 @@ def apply_quality_rules(
     )
     references = np.array([list(r) for r in means]).reshape(-1, size)
 
-    @arrow_udf("characters double, words double")
+    limits = word_limits(references[:, N_CLASSES:])
+
+    @arrow_udf("characters double, words double, far_characters boolean, far boolean")
     def distance(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for arrays in batches:
             h = arrays.flatten().to_numpy().reshape(-1, size).astype(float)
-            both = [distances(h[:, s], references[:, s]) for s in (slice(N_CLASSES), slice(N_CLASSES, None))]
-            yield pa.StructArray.from_arrays([pa.array(x) for x in both], names=["characters", "words"])
+            characters, words = (distances(h[:, s], references[:, s]) for s in (slice(N_CLASSES), slice(N_CLASSES, None)))
+            near = characters <= MOST_CHARACTER_DISTANCE
+            yield pa.StructArray.from_arrays(
+                [
+                    *(pa.array(x.min(1, initial=1)) for x in (characters, words)),
+                    *(pa.array(~x.any(1)) for x in (near, near & (words <= limits))),
+                ],
+                names=["characters", "words", "far_characters", "far"],
+            )
 
     far = F.lit(len(references) > 0) & (
-        ((F.col("n_words") >= CHARACTER_LEAST_WORDS) & (F.col("d.characters") > MOST_CHARACTER_DISTANCE))
-        | ((F.col("n_words") >= WORD_LEAST_WORDS) & (F.col("d.words") > MOST_WORD_DISTANCE))
+        ((F.col("n_words") >= CHARACTER_LEAST_WORDS) & F.col("d.far_characters"))
+        | ((F.col("n_words") >= WORD_LEAST_WORDS) & F.col("d.far"))
     )
     return measured.withColumn("d", distance("histogram")).select(
         *(F.col(f"k{i}").alias(c) for i, c in enumerate(keep)),

@@ -135,6 +135,23 @@ def test_quality_rules(spark):
     assert empty.collect() == []
 
 
+def test_long_texts_without_common_words_are_dropped(spark):
+    # Sentences and junk made up for this test.
+    rng = random.Random(9)
+    usual = {
+        "en": "the of and to in a is that it for with was".split(), "de": "der die und den von zu das mit sich".split(),
+        "zz": [],  # a language in other letters, without any of the common words
+    }
+    rows = []
+    for lang, common in usual.items():
+        for i in range(20):
+            text = [rng.choice(common) if common and rng.random() < 0.3 else w for w in words(200, 100 + i)]
+            rows.append((len(rows), " ".join(text if common else ["".join(chr(ord(c) + 1000) for c in w) for w in text]), lang, ""))
+    rows += [(100, " ".join(words(300, 10)), "en", ""), (101, " ".join(words(300, 11)), None, ""), (102, " ".join(words(60, 12)), "en", "")]
+    kept = {r["doc_id"] for r in apply_quality_rules(spark.createDataFrame(rows, DOCS), keep=("doc_id",)).collect() if r["kept"]}
+    assert kept == {*range(60), 102}
+
+
 @pytest.mark.parametrize(
     ("label", "fit", "score", "least"),
     [("toxic", toxicity.fit_toxicity, toxicity.score_texts, 0.95), ("quality", quality_model.fit_quality, quality_model.score_quality, 0.9)],
