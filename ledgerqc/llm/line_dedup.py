@@ -1,9 +1,9 @@
 """Removes lines that repeat an earlier line of any document, by an exact set-similarity join.
 
-A line is the set of its shingles of five words; lines with fewer words are too
-short to tell a shared passage from chance and always stay. Two lines match if
-their sets have a Jaccard similarity of at least 0.8. Of matching lines the
-first stays, by document id and place in the document.
+A line is the set of its shingles of five words. Two lines match if their sets
+have a Jaccard similarity of at least 0.8. A line of one to four words is a
+single shingle of all its words, so it matches only lines of the same words. Of
+matching lines the first stays, by document id and place in the document.
 
 The join orders each line's shingles by rarity. If two sets match, their first
 fifths share a shingle, so only those are joined. Size and position of the
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ledgerqc.llm.sieve import build_sieve, passes
-from ledgerqc.llm.words import Slice, distinct, mix, not_white_space, run_hashes, slices, split_words
+from ledgerqc.llm.words import Slice, Words, distinct, mix, not_white_space, run_hashes, slices, split_words
 from ledgerqc.session import broadcast_if_small, stage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,7 +46,7 @@ def shingle_counts(texts: DataFrame) -> np.ndarray:
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for batch in batches:
             for part in slices(batch.column(0)):
-                runs, _ = _shingles(_by_line(part)[0])
+                runs, _ = _shingles(split_words(_by_line(part)[0], not_white_space()))
                 total += np.bincount(_slot(runs), minlength=len(total))
         slot = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(slot, pa.int32()), pa.array(total[slot])], names=["slot", "n"])
@@ -74,27 +74,40 @@ def _by_line(part: Slice) -> tuple[Slice, np.ndarray, np.ndarray]:
     return Slice(0, part.data, np.append(starts[order], len(part.data))), text, number
 
 
-def _shingles(lines: Slice) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of all lines in text order, and the line of each."""
-    words = split_words(lines, not_white_space())
+def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all lines of five words or more in text order, and the line of each."""
     runs = run_hashes(words.hashes, SHINGLE_WORDS) >> np.uint64(64 - _TOKEN_BITS)
-    row = np.repeat(np.arange(len(lines.offsets) - 1), np.diff(words.bounds))[: len(runs)]
+    row = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))[: len(runs)]
     inside = np.arange(len(runs)) + SHINGLE_WORDS <= words.bounds[1:][row]
     return runs[inside], row[inside]
 
 
-def _tokens(lines: Slice, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _short_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The lines of one to four words, and a hash of all words of each."""
+    counts = np.diff(words.bounds)
+    rows, hashes = [], []
+    for few in range(1, SHINGLE_WORDS):
+        at = np.flatnonzero(counts == few)
+        places = words.bounds[at][:, None] + np.arange(few)
+        rows.append(at)
+        hashes.append(run_hashes(words.hashes[places.ravel()], few)[::few])
+    return np.concatenate(rows), np.concatenate(hashes)
+
+
+def _tokens(words: Words, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each line's different shingles, rarest first, and where each line's begin."""
-    runs, row = _shingles(lines)
+    runs, row = _shingles(words)
     tokens = (rarity[_slot(runs)].astype(np.uint64) << np.uint64(_TOKEN_BITS)) | runs
-    return distinct(tokens, row, len(lines.offsets) - 1)
+    return distinct(tokens, row, len(words.bounds) - 1)
 
 
 def _lines(text: Column, counts: np.ndarray, wanted: np.ndarray | None = None) -> Column:
-    """Per text its lines of five words or more: number, key of the set, its size, and shingles.
+    """Per text its lines with words: number, key of the set, its size, and shingles.
 
     Without ``wanted`` these are the rare shingles to join by; with it, lines
-    whose key passes that sieve come with all of them.
+    whose key passes that sieve come with all of them. Lines under five words
+    are compared by key alone: they have size 0, no shingles, and are left out
+    with ``wanted``.
     """
     rarity = np.minimum(np.log2(counts + 1) * 2, (1 << _RARITY_BITS) - 1).astype(np.uint8)
     line = pa.struct([("line", pa.int32()), ("key", pa.int64()), ("n", pa.int32()), ("tokens", pa.list_(pa.int64()))])
@@ -105,12 +118,16 @@ def _lines(text: Column, counts: np.ndarray, wanted: np.ndarray | None = None) -
             found = []
             for part in slices(texts, 1 << 20):
                 lines, text_row, number = _by_line(part)
-                tokens, bounds = _tokens(lines, rarity)
+                words = split_words(lines, not_white_space())
+                tokens, bounds = _tokens(words, rarity)
                 size = np.diff(bounds)
                 sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens + np.uint64(1)))))
                 keys = mix(sums[bounds[1:]] - sums[bounds[:-1]]) >> np.uint64(1)
                 kept = size > 0 if wanted is None else (size > 0) & passes(wanted, keys)
                 taken = size - (LEAST_PERCENT * size + 99) // 100 + 1 if wanted is None else size
+                if wanted is None:
+                    short, hashes = _short_lines(words)
+                    kept[short], keys[short], taken[short] = True, hashes >> np.uint64(1), 0
                 place = np.arange(len(tokens)) - np.repeat(bounds[:-1], size)
                 tokens = tokens[np.repeat(kept, size) & (place < np.repeat(taken, size))]
                 found.append((

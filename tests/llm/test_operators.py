@@ -68,7 +68,18 @@ def test_repeated_lines_go(spark):
     result = without_repeated_lines(spark.createDataFrame(rows, DOCS))
     assert result.columns == ["doc_id", "text", "lang", "n_words"]
     assert {r["doc_id"]: r["text"] for r in result.collect()} == {
-        1: rows[1][1], 2: f"short line\n{' '.join(other)}", 3: "", 4: None, 5: ""
+        1: rows[1][1], 2: " ".join(other), 3: "", 4: None, 5: ""
+    }
+
+
+def test_short_repeated_lines_go(spark):
+    rows = [
+        (1, "All rights reserved.\nOne\n\nfour words stand here", "en", ""), (2, "new\nall  rights reserved.\n\nrights reserved.", "en", ""),
+        (3, "这是一个没有空格的段落。\nfour words stand", "zh", ""), (4, "这是一个没有空格的段落。\nfour words stand here too", "zh", ""),
+    ]
+    result = without_repeated_lines(spark.createDataFrame(rows, DOCS))
+    assert {r["doc_id"]: r["text"] for r in result.collect()} == {
+        1: rows[0][1], 2: "new\n\nrights reserved.", 3: rows[2][1], 4: "four words stand here too"
     }
 
 
