@@ -5,7 +5,8 @@ Beyond them, a probabilistic automaton is inferred for each format of a table
 of labelled credentials: the examples form a prefix tree, and states whose
 endings are statistically alike are merged. Every other long run of credential
 characters is scored by each automaton; it counts as a credential if it is as
-likely under a format as that format's own examples.
+likely under a format as that format's own examples. In settings and addresses
+a credential is joined to a name or path, so the pieces of a run are scored too.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ PATTERNS = (
 )
 LEARNED = "format"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Runs to score; a run that is no credential is searched for the next kind: what "=" joins, then "/" and "+" too.
+RUNS = tuple(re.compile(r) for r in (CANDIDATE, r"[A-Za-z0-9+/_-]{20,}={0,2}", r"[A-Za-z0-9_-]{20,}"))
 #: Holds wherever a pattern or CANDIDATE can match; most texts fail this one fast scan.
 HINT = r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}|" + CANDIDATE
 
@@ -136,6 +139,18 @@ class Automaton:
         return total / (len(text) + 1)
 
 
+def _learned_spans(
+    text: str, formats: dict[str, Automaton], taken: list[tuple[int, int]], start: int, stop: int, level: int = 0
+) -> Iterator[tuple[int, int]]:
+    """Largest runs or pieces of runs from ``start`` to ``stop`` that fit a format and overlap nothing in ``taken``."""
+    for m in RUNS[level].finditer(text, start, stop):
+        free = all(end <= m.start() or begin >= m.end() for begin, end in taken)
+        if free and any(f.likelihood(m[0]) >= f.least for f in formats.values()):
+            yield m.span()
+        elif level + 1 < len(RUNS):
+            yield from _learned_spans(text, formats, taken, *m.span(), level + 1)
+
+
 def find_credentials(text: str, formats: dict[str, Automaton]) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every credential by start, in characters.
 
@@ -149,10 +164,8 @@ def find_credentials(text: str, formats: dict[str, Automaton]) -> list[tuple[str
             if len(m[m.lastindex or 0]) >= least:
                 spans.append((m.start(), rank, kind, m.end()))
     taken = sorted((start, end) for start, _, _, end in spans)
-    for m in re.finditer(CANDIDATE, text, re.ASCII):
-        free = all(end <= m.start() or start >= m.end() for start, end in taken)
-        if free and any(f.likelihood(m[0]) >= f.least for f in formats.values()):
-            spans.append((m.start(), len(PATTERNS), LEARNED, m.end()))
+    for start, end in _learned_spans(text, formats, taken, 0, len(text)):
+        spans.append((start, len(PATTERNS), LEARNED, end))
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerqc.llm import archives, byte_bpe, html_text, quality_model, toxicity
-from ledgerqc.llm.credentials import Automaton, credentials, labelled_credentials
+from ledgerqc.llm.credentials import Automaton, credentials, find_credentials, labelled_credentials
 from ledgerqc.llm.decontaminate import benchmark_passages, without_benchmark_passages
 from ledgerqc.llm.labelled import Sample, labelled_sample
 from ledgerqc.llm.line_dedup import without_repeated_lines
@@ -137,6 +137,16 @@ def test_credentials(spark):
     assert found[1:] == [[], []]
 
 
+def test_credentials_joined_to_names_and_addresses():
+    # All credentials here are made up.
+    formats = {name: Automaton(examples) for name, examples in labelled_credentials().items()}
+    for name, fresh in labelled_credentials(seed=5).items():
+        key = next(x for x in fresh if formats[name].likelihood(x) >= formats[name].least)
+        for before, after in (("SERVICE_PAT=", "\n"), ("https://a.example/v1?key=", "&x=1"), ("https://a.example/hook/", "/send"), ("a+", "=")):
+            found = find_credentials(before + key + after, formats)
+            assert found == [("format", len(before), len(before) + len(key))], (name, before)
+
+
 def test_quality_rules(spark):
     rows = apply_quality_rules(odd_documents(spark), keep=("doc_id",)).collect()
     assert len(rows) == 10
