@@ -150,15 +150,7 @@ def near_duplicate_groups(
     node if their texts are alike; a row without an id takes its group's
     smallest id, or NULL if it has none.
     """
-    sketched = stage(
-        documents.select(F.col(doc_id).alias("doc_id"), sketches(F.col(text), words).alias("s")).select("doc_id", "s.*"),
-        "sketches",
-    )
-    sets = sketched.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.any_value("bands").alias("bands"))
-    members = stage(sets.select("set_key", F.explode("bands").alias("band")), "band-members")
-    common = stage(members.groupBy("band").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1"), "common-bands")
-    shared = stage(members.join(broadcast_if_small(common), "band"), "shared-bands")
-    labels = _labelled(documents.select(F.col(text).alias("text")), shared, words, least_percent)
+    sketched, labels = _linked_sets(documents, text, doc_id, words, least_percent)
     smallest = stage(
         sketched.join(broadcast_if_small(labels), "set_key")
         .groupBy("component")
@@ -178,6 +170,23 @@ def near_duplicate_groups(
     )
 
 
+def _linked_sets(
+    documents: DataFrame, text: str, doc_id: str, words: int, least_percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's id, hash of the text and sketch; and ``set_key, component`` for the sets that have links."""
+    sketched = stage(
+        documents.select(
+            F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), sketches(F.col(text), words).alias("s")
+        ).select("doc_id", "text_key", "s.*"),
+        "sketches",
+    )
+    sets = sketched.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.any_value("bands").alias("bands"))
+    members = stage(sets.select("set_key", F.explode("bands").alias("band")), "band-members")
+    common = stage(members.groupBy("band").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1"), "common-bands")
+    shared = stage(members.join(broadcast_if_small(common), "band"), "shared-bands")
+    return sketched, _labelled(documents.select(F.col(text).alias("text")), shared, words, least_percent)
+
+
 def _labelled(texts: DataFrame, shared: DataFrame, words: int, least_percent: int) -> DataFrame:
     """``set_key, component`` for the sets that have links."""
     contents = stage(
@@ -255,13 +264,30 @@ def _open_pairs(compared: DataFrame, labels: DataFrame, contents: DataFrame, lea
 def without_near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id, with all columns.
 
-    Rows without an id stay if no row of their group has one.
+    A document is told by its id and text together, so different texts that
+    share an id, or have none, are judged apart. Of rows that share both, one
+    stays. Rows with neither an id nor words all stay.
     """
-    groups = near_duplicate_groups(documents, text, doc_id)
-    dropped = stage(
-        groups.filter("component_id <> doc_id OR (doc_id IS NULL AND component_id IS NOT NULL)")
-        .select(F.col("doc_id").alias("_doc_id")).distinct(),
-        "near-duplicates",
+    sketched, labels = _linked_sets(documents, text, doc_id, SHINGLE_WORDS, LEAST_PERCENT)
+    found = stage(
+        sketched.select("doc_id", "text_key", "set_key").join(broadcast_if_small(labels), "set_key", "left")
+        .groupBy("doc_id", "text_key", F.coalesce("component", "set_key").alias("component"))
+        .agg(F.count(F.lit(1)).alias("copies")),
+        "documents-by-group",
+    )
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    first = stage(
+        found.filter("component IS NOT NULL").groupBy("component")
+        .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("documents")).filter("documents > 1").drop("documents"),
+        "first-documents",
     )
-    kept = documents.join(broadcast_if_small(dropped), documents[doc_id].eqNullSafe(F.col("_doc_id")), "left_anti")
+    key = [F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")]
+    dropped = stage(found.join(broadcast_if_small(first), "component").filter(place != F.col("first")).select(key), "near-duplicates")
+    repeated = stage(found.filter("copies > 1 AND (doc_id IS NOT NULL OR component IS NOT NULL)").select(key), "repeated-rows")
+    same = documents[doc_id].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(documents[text]) == F.col("_text_key"))
+    kept = documents.join(broadcast_if_small(dropped), same, "left_anti")
+    if not repeated.isEmpty():
+        repeated = broadcast_if_small(repeated)
+        once = kept.join(repeated, same, "left_semi").dropDuplicates([doc_id, text])
+        kept = kept.join(repeated, same, "left_anti").unionByName(once)
     return kept.select(*documents.columns)

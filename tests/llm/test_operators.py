@@ -55,7 +55,21 @@ def test_near_duplicate_groups(spark):
     assert {(5, 76, 3), (3, 76, 3), (9, 76, 9), (10, 0, 10), (11, 0, 11), (12, 1, 12), (14, 1, 12), (None, 56, None)} <= groups
     kept = without_near_duplicates(odd_documents(spark))
     assert kept.columns == ["doc_id", "text", "lang", "n_words"]
-    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 3, 3, 9, 10, 11, 12, 13]
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 3, 9, 10, 11, 12, 13]
+
+
+def test_near_duplicates_are_told_by_id_and_text(spark):
+    base = words(80, 1)
+    near = " ".join([*base[:40], "other", *base[41:]])
+    a, b, c = (" ".join(words(70, seed)) for seed in (20, 21, 22))
+    rows = [
+        (1, " ".join(base), "en", ""), (None, near, "en", ""), (None, a, "en", ""), (None, a, "en", ""), (2, near, "en", ""),
+        (2, b, "en", ""), (7, c, "en", ""), (7, c, "en", ""), (8, "", "en", ""), (8, "", "en", ""), (None, None, "en", ""),
+        (None, None, "en", ""),
+    ]
+    kept = [(r["doc_id"], r["text"]) for r in without_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()]
+    expected = [(1, rows[0][1]), (None, a), (2, b), (7, c), (8, ""), (None, None), (None, None)]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
 
 
 def test_repeated_lines_go(spark):
