@@ -5,6 +5,10 @@ number of words, the share of them inside links, the same two figures of the
 blocks before and after it, and the kind of page section it stands in. A
 decision tree trained on a small table of labelled blocks tells main text from
 menus, adverts, notices and the like.
+
+Forms and elements with a telling name usually stand beside the main text, but
+some wrap it. An element that does is found once the page has been read, and the
+page is read again without regard to it.
 """
 
 from __future__ import annotations
@@ -44,6 +48,8 @@ ENDED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr
             "th": {"td", "th", "tr"}, "option": {"option"}}
 
 PLAIN, INSIDE_MAIN, BESIDE = 0, 1, 2
+#: Words from which a block with few links counts as a paragraph.
+PARAGRAPH_WORDS = 10
 
 #: Labelled blocks: words, link share, words and link share of the block before and of the one after,
 #: section (0 plain, 1 inside an article, 2 beside the main text); then 1 for main text.
@@ -88,12 +94,29 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.IGNORECASE)
 _RAW_END = {tag: re.compile(f"</{tag}", re.IGNORECASE) for tag in ("script", "style", "title", "textarea")}
 
 
+class _Side:
+    """A form or named element that stands beside the main text, unless it wraps it."""
+
+    def __init__(self, number: int, form: bool) -> None:
+        self.number, self.form = number, form
+        self.words = 0
+        self.holds: set[str] = set()
+
+
 class _Page:
-    """The open elements and the block being read while a page's markup is walked once."""
+    """The open elements and the block being read while a page's markup is walked once.
+
+    ``wrappers`` has the numbers, in order of their start, of elements that
+    count as plain whatever their kind or name.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, int, bool]] = []  # element, section, unseen
+        self._wrappers, self._started = wrappers, 0
+        self._sides: list[_Side] = []
+        self._words, self._paragraphs = 0, {PLAIN: 0, INSIDE_MAIN: 0}
+        self._fixed = False  # inside an element that never wraps the main text
+        self._open: list[tuple[str, int, bool, bool]] = []  # element, section, unseen, fixed
         self._names: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked = self._links = 0
@@ -102,9 +125,29 @@ class _Page:
     def end_block(self) -> None:
         words = "".join(self._parts).split() if self._parts else None
         if words:
-            self.blocks.append(Block(" ".join(words), len(words), min(self._linked / len(words), 1), self.section))
+            block = Block(" ".join(words), len(words), min(self._linked / len(words), 1), self.section)
+            self.blocks.append(block)
+            if block.link_share < 0.5 and not self._fixed:
+                self._words += block.words
+                if self.section == BESIDE:
+                    self._sides[-1].words += block.words
+                elif block.words >= PARAGRAPH_WORDS:
+                    self._paragraphs[self.section] += 1
         self._parts, self._linked = [], 0
 
+    def wrapper(self) -> int | None:
+        """The number of an element that wraps the page's main text but was read as standing beside it."""
+        in_main, anywhere = self._paragraphs[INSIDE_MAIN], sum(self._paragraphs.values())
+        for side in sorted(self._sides, key=lambda s: -s.words):
+            most = 2 * side.words > self._words
+            if side.words and (
+                ("main" in side.holds and not in_main)
+                or (side.form and (most or (side.holds and not in_main)))
+                or ((most or side.holds) and not anywhere)
+            ):
+                return side.number
+        return None
+
     def text(self, text: str) -> None:
         if text and not self.unseen:
             text = unescape(text)
@@ -124,23 +167,30 @@ class _Page:
                 self._parts.append(" ")
             return
         self._links += tag == "a"
+        self._started += 1
+        wraps = self._started in self._wrappers
         section, unseen = self.section, self.unseen or tag in UNSEEN
+        fixed = self._fixed or (tag in ASIDE and tag != "form")
         if tag in MAIN:
             section = max(section, INSIDE_MAIN)
-        elif tag in ASIDE:
+            if section == BESIDE and not fixed:
+                self._sides[-1].holds.add(tag)
+        elif tag in ASIDE and not wraps:
             section = BESIDE
         if attributes and not attributes.isspace():
             unseen = unseen or _HIDDEN.search(attributes) is not None
-            if tag not in ("html", "body", *MAIN) and any(
+            if not wraps and tag not in ("html", "body", *MAIN) and any(
                 ASIDE_NAME.search(next(filter(None, m.groups()), "")) for m in _NAMES.finditer(attributes)
             ):
                 section = BESIDE
         if not inline or (section, unseen) != (self.section, self.unseen):
             if section != self.section:
                 self.end_block()
-            self._open.append((tag, self.section, self.unseen))
+            self._open.append((tag, self.section, self.unseen, self._fixed))
             self._names[tag] += 1
-            self.section, self.unseen = section, unseen
+            if section == BESIDE != self.section and not fixed:
+                self._sides.append(_Side(self._started, tag == "form"))
+            self.section, self.unseen, self._fixed = section, unseen, fixed
 
     def end(self, tag: str) -> None:
         if tag == "a":
@@ -154,14 +204,21 @@ class _Page:
         """Closes the elements from place ``at`` on; what held before the first of them holds again."""
         if self._open[at][1] != self.section:
             self.end_block()
-        _, self.section, self.unseen = self._open[at]
-        self._names.subtract(name for name, _, _ in self._open[at:])
+        _, self.section, self.unseen, self._fixed = self._open[at]
+        self._names.subtract(name for name, *_ in self._open[at:])
         del self._open[at:]
 
 
 def text_blocks(html: str) -> list[Block]:
     """A page's blocks of visible text in order; white space counts as one space, references are decoded."""
-    page, at = _Page(), 0
+    wrappers: frozenset[int] = frozenset()
+    while (wrapper := (page := _read(html, wrappers)).wrapper()) is not None:
+        wrappers |= {wrapper}
+    return page.blocks
+
+
+def _read(html: str, wrappers: frozenset[int]) -> _Page:
+    page, at = _Page(wrappers), 0
     while markup := _MARKUP.search(html, at):
         page.text(html[at : markup.start()])
         at = markup.end()
@@ -176,7 +233,7 @@ def text_blocks(html: str) -> list[Block]:
                     at = end.start() if end else len(html)
     page.text(html[at:])
     page.end_block()
-    return page.blocks
+    return page
 
 
 def features(blocks: list[Block]) -> np.ndarray:

@@ -137,6 +137,29 @@ def test_page_text(spark):
     assert texts == ["Head & line\n\nFirst paragraph\n\nSecond", "", "", ""]
 
 
+def test_text_of_wrapped_pages():
+    # Pages made up for this test.
+    table = np.array(html_text.LABELLED_BLOCKS, dtype=float)
+    tree = html_text.train_tree(table[:, :-1], table[:, -1])
+    paragraphs = [" ".join(words(40, seed)) for seed in (30, 31, 32)]
+    body = "".join(f"<p>{p}</p>" for p in paragraphs)
+    menu, comments = "<nav><a href=/>Home</a></nav>", f"<div class=comments><p>{' '.join(words(30, 33))}</p></div>"
+    for before, inside, after in (
+        ("<form action=/>", f"{menu}<article>{body}</article>{comments}", "</form>"),
+        ("<form action=/>", f"{menu}<div>{body}</div>{comments}", "</form>"),
+        ("<div class='page with-sidebar'>", f"{menu}<main>{body}</main>{comments}", "</div>"),
+        ("<form><div class=with-sidebar>", f"{menu}<div>{body}</div>{comments}", "</div></form>"),
+    ):
+        text = html_text.page_text(f"<body>{before}{inside}{after}", tree)
+        assert text == html_text.page_text(f"<body>{inside}", tree)
+        assert paragraphs[1] in text and comments[23:60] not in text
+    for page in (
+        f"<article>{body}{comments * 9}</article>",
+        f"<article>{body}</article><div class=related><article>{' '.join(words(300, 34))}</article></div>",
+    ):
+        assert html_text.page_text(page, tree) == "\n\n".join(paragraphs)
+
+
 def test_credentials(spark):
     # All credentials here are made up.
     examples = labelled_credentials()
