@@ -29,8 +29,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that an earlier line already has; ``n_chars`` follows the text."""
-    cleaned = without_repeated_lines(docs)
+    """The documents without lines that an earlier line already has; ``n_chars`` follows the text.
+
+    Documents of which no word is left are copies of earlier ones and go.
+    """
+    cleaned = without_repeated_lines(docs, drop_emptied=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 

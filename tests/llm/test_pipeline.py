@@ -5,6 +5,13 @@ from __future__ import annotations
 import corpus_pipeline
 
 
+def test_documents_that_lose_all_lines_go(spark):
+    rows = [(1, "one two three four five six\nend", 31), (2, "one two three four five six\n\nend", 32), (3, "end\nnew", 7), (4, "", 0), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
+    result = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert sorted(map(tuple, result.collect())) == [(1, rows[0][1], 31), (3, "new", 3), (4, "", 0), (5, None, None)]
+
+
 def test_every_stage_keeps_columns_and_works_on_the_last_result(spark, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     result = corpus_pipeline.run(spark, tables_dir)
