@@ -128,3 +128,19 @@ def file_footers(spark: SparkSession, root: str) -> DataFrame:
 def file_schemas(spark: SparkSession, root: str) -> DataFrame:
     """Every delivered file with its parent folder and ordered column names."""
     return file_footers(spark, root).select(FILENAME, "folder", "columns")
+
+
+def file_types(spark: SparkSession, root: str) -> list[list[str]]:
+    """Paths of all files, grouped so that the columns of each group have one type each."""
+    footers = list_parquet_files(spark, root).mapInPandas(_read_footers, _FOOTER_SCHEMA)
+    kinds = footers.groupBy("columns", "types").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
+    found: dict[str, set[str]] = {}
+    named = [({c.lower(): t for c, t in zip(k["columns"], k["types"], strict=True)}, k["paths"]) for k in kinds]
+    for types, _ in named:
+        for column, kind in types.items():
+            found.setdefault(column, set()).add(kind)
+    mixed = sorted(c for c, types in found.items() if len(types) > 1)
+    groups: dict[tuple, list[str]] = {}
+    for types, paths in sorted(named, key=lambda n: n[1]):
+        groups.setdefault(tuple(types.get(c) for c in mixed), []).extend(paths)
+    return list(groups.values())

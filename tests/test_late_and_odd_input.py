@@ -93,3 +93,20 @@ def test_both_jobs_from_the_command_line(spark, tmp_path, capsys):
     assert mismatches.filter(F.size("got") == 1).count() == 25
     main(["report", land, f"{out}/report"])
     assert '"duplicate_rows": 2' in capsys.readouterr().out
+
+
+def test_columns_of_all_files_stay_when_types_differ(spark, scratch):
+    deliveries = {
+        "2024-01-01/a [1]": "SELECT 1 AS id, 'x' AS only_a, named_struct('p', 1) AS s, 5 AS mixed",
+        "2024-01-02/b": "SELECT 5000000000 AS id, 2.5D AS only_b, named_struct('p', 2L, 'q', 'y') AS s, 'six' AS mixed",
+        "2024-01-03/c": "SELECT 3 AS id, true AS only_c",
+    }
+    for folder, query in deliveries.items():
+        spark.sql(query).coalesce(1).write.parquet(f"{scratch}/{folder}")
+    ledger = load_ledger(spark, scratch, view_name=None)
+    rows = ledger.orderBy("source_date").select("id", "only_a", "only_b", "only_c", "s.p", "s.q", "mixed", "source_date", "row_in_file")
+    assert [tuple(r) for r in rows.collect()] == [
+        (1, "x", None, None, 1, None, "5", "2024-01-01", 0),
+        (5_000_000_000, None, 2.5, None, 2, "y", "six", "2024-01-02", 0),
+        (3, None, None, True, None, None, None, "2024-01-03", 0),
+    ]
