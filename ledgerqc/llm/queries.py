@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ledgerqc.llm.byte_bpe import decoded_bytes, token_ids
 from ledgerqc.llm.credentials import PATTERNS, credentials
 from ledgerqc.llm.decontaminate import benchmark_passages
+from ledgerqc.llm.exact_copies import exact_copies
+from ledgerqc.llm.fill_in_middle import fill_in_middle, frame_digests, text_frames
 from ledgerqc.llm.html_text import main_text
 from ledgerqc.llm.labelled import labelled_sample
 from ledgerqc.llm.line_dedup import without_repeated_lines
@@ -116,3 +118,18 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document with the lines taken out that an earlier line of any document already has."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return without_repeated_lines(documents)
+
+
+def exact_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents have equal texts but for the case of A-Z, and which of them stays."""
+    found = exact_copies(read_table(spark, tables_dir, "documents"), all_digests=True)
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def fill_in_middle_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, and digests of the result and of the text it restores to."""
+    stored = read_table(spark, tables_dir, "documents").select("doc_id", text_frames("text").alias("stored"))
+    moved = stored.select("doc_id", fill_in_middle("stored", "doc_id").alias("moved")).select("doc_id", "moved.*")
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", frame_digests("output", "form").alias("digests")
+    ).select("doc_id", "n", "form", "prefix_chars", "middle_chars", "digests.*")
