@@ -29,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FRAME_BYTES = 1 << 16
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
+_MARKER_FRAMES = {marker: zstandard.compress(marker) for marker in (PREFIX, SUFFIX, MIDDLE)}
 #: Order of the parts after each form's markers.
 FORMS = {"psm": (PREFIX, SUFFIX, MIDDLE), "spm": (SUFFIX, PREFIX, MIDDLE)}
 
@@ -75,9 +76,11 @@ def _cut(frames: list[dict], unit: int) -> tuple[int, int, int]:
     return at, end, before["chars"] + _chars(piece[:end])
 
 
-def _between(frames: list[dict], low: tuple[int, int, int], high: tuple[int, int, int]) -> list[bytes]:
+def _between(
+    frames: list[dict], low: tuple[int, int, int], high: tuple[int, int, int], packer: zstandard.ZstdCompressor
+) -> list[bytes]:
     """The frames from one cut to another; only those that are cut are packed anew."""
-    moved, packer = [], zstandard.ZstdCompressor(level=1)
+    moved = []
     for at in range(low[0], min(high[0] + 1, len(frames))):
         start, end = low[1] if at == low[0] else 0, high[1] if at == high[0] else None
         if start == 0 and end is None:
@@ -91,12 +94,12 @@ def rearrange(frames: list[dict], form: str, first: int, second: int) -> tuple[l
     """The text's frames in the order of a form, and the characters before the first cut and between both."""
     if form == "plain":
         return [f["data"] for f in frames], None, None
-    low, high = _cut(frames, first), _cut(frames, second)
+    low, high, packer = _cut(frames, first), _cut(frames, second), zstandard.ZstdCompressor(level=1)
     parts = {
-        PREFIX: _between(frames, (0, 0, 0), low), MIDDLE: _between(frames, low, high),
-        SUFFIX: _between(frames, high, (len(frames), 0, 0)),
+        PREFIX: _between(frames, (0, 0, 0), low, packer), MIDDLE: _between(frames, low, high, packer),
+        SUFFIX: _between(frames, high, (len(frames), 0, 0), packer),
     }
-    output = [x for marker in FORMS[form] for x in (zstandard.compress(marker), *parts[marker])]
+    output = [x for marker in FORMS[form] for x in (_MARKER_FRAMES[marker], *parts[marker])]
     return output, low[2], high[2] - low[2]
 
 
