@@ -16,8 +16,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerqc.operators import approx, checks, copies, dedupe, duplicates, graph, models, profiles
+from ledgerqc.operators import approx, checks, copies, dedupe, duplicates, graph, models, postings, profiles, reversals, snapshots
 from ledgerqc.operators.keys import DEFAULT_KEY, key_column_frame, resolve_unique_key
+from ledgerqc.operators.rules import Known, Lookup, Rule, quarantine
 from ledgerqc.plans.jobs import analysis_job, handle_duplicates
 from ledgerqc.plans.report import REPORT_FIELDS, duplicate_report
 from ledgerqc.session import scratch_path
@@ -389,3 +390,50 @@ def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that arrived two or more days after their folder date, with their re-sent rows."""
     ledger, key = _ledger(spark, tables_dir)
     return profiles.late_files(ledger, key, read_table(spark, tables_dir, "delivery_files"))
+
+
+def entries_posted_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries with different keys that look like one posting made twice."""
+    ledger, _ = _ledger(spark, tables_dir, ordered=True)
+    return postings.double_postings(ledger)
+
+
+def months_restated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly account totals that changed after the month had ended."""
+    ledger, _ = _ledger(spark, tables_dir, ordered=True)
+    return snapshots.restated_months(ledger, read_table(spark, tables_dir, "delivery_files"))
+
+
+#: The earlier of the two exports that the change feed compares.
+EARLIER_EXPORT = "2024-03-15 00:00:00"
+
+
+def changes_since_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserted and updated entries since the earlier export, written as a table and read back."""
+    ledger, key = _ledger(spark, tables_dir, ordered=True)
+    path = scratch_path(spark, "changes")
+    snapshots.export_changes(ledger, read_table(spark, tables_dir, "delivery_files"), EARLIER_EXPORT, key).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+ENTRY_RULES = (
+    Rule("key_present", "entry_id IS NULL"),
+    Rule("amount_positive", "amount <= 0"),
+    Known("currency_known", "currency", "accounts", "currency"),
+    Known("branch_known", "branch_code", "branches", "branch_code"),
+    Rule("account_open", "first_closed_on < date(posted_at)", Lookup("accounts", "account_id", "min(closed_on) AS first_closed_on")),
+    Known("reversal_known", "reversal_of", "ledger_entries", "entry_id"),
+)
+
+
+def invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered rows that break a rule, with the rules' names; passing rows go to a table beside them."""
+    tables = {name: read_table(spark, tables_dir, name) for name in ("ledger_entries", "accounts", "branches")}
+    _, failing, _ = quarantine(tables["ledger_entries"], ENTRY_RULES, tables, scratch_path(spark, "checked_rows"))
+    return failing
+
+
+def reversals_netted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the reversals of each entry bring it to zero."""
+    ledger, _ = _ledger(spark, tables_dir, ordered=True)
+    return reversals.reversal_balances(ledger, read_table(spark, tables_dir, "reversal_entries"))

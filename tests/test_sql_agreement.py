@@ -58,6 +58,11 @@ JOBS = {
     "unknown_branch_refs": tj.unknown_branches,
     "currency_code_profile": tj.currency_spellings,
     "late_file_report": tj.late_deliveries,
+    "double_postings": tj.entries_posted_twice,
+    "month_end_restatement": tj.months_restated,
+    "export_change_feed": tj.changes_since_export,
+    "quarantine_invalid_rows": tj.invalid_rows,
+    "reversal_balance_check": tj.reversals_netted,
 }
 
 
