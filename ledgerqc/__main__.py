@@ -29,6 +29,9 @@ def main(arguments: list[str] | None = None) -> None:
         parser.error("name both folders, or set LEDGER_PATH and OUTPUT_PATH")
     logging.basicConfig(level=logging.INFO)
     spark = build_session()
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        # Files and folders that begin with an underscore are not read as data.
+        spark.conf.set("spark.checkpoint.dir", f"{options.output.rstrip('/')}/_work")
     if options.job == "run":
         result = run_pipeline(spark, options.ledger, options.output, key=options.key, remove=options.remove)
     else:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _comparable(c: Column, dtype: T.DataType) -> Column:
-    # Maps have no equality in Spark SQL; their sorted entries do.
+def comparable(c: Column, dtype: T.DataType) -> Column:
+    """The column in a form that can be compared and hashed: maps as their sorted entries."""
     if isinstance(dtype, T.MapType):
         return F.array_sort(F.map_entries(c))
     return c
@@ -24,7 +24,7 @@ def _comparable(c: Column, dtype: T.DataType) -> Column:
 
 def same_value(left: Column, right: Column, dtype: T.DataType) -> Column:
     """NULL-safe equality of two values of ``dtype``; never NULL itself."""
-    return _comparable(left, dtype).eqNullSafe(_comparable(right, dtype))
+    return comparable(left, dtype).eqNullSafe(comparable(right, dtype))
 
 
 def changed_columns(

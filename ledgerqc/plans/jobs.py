@@ -17,16 +17,18 @@ from pyspark.sql import types as T
 from ledgerqc.functions.paths import SOURCE_DATE
 from ledgerqc.operators import checks, dedupe, duplicates, schema
 from ledgerqc.operators.keys import DEFAULT_KEY, resolve_unique_key
+from ledgerqc.plans.findings import run_findings
 from ledgerqc.plans.report import duplicate_report
 from ledgerqc.session import materialize
-from ledgerqc.sinks.parquet import export_with_metrics, paths_overlap
-from ledgerqc.sinks.report import report_dict, write_report
+from ledgerqc.sinks.parquet import content_metrics, export_with_metrics, paths_overlap, same_content
+from ledgerqc.sinks.report import REPORT_FILE, report_dict, write_report
 from ledgerqc.sources.footers import file_footers
 from ledgerqc.sources.tree import load_ledger
 
 log = logging.getLogger(__name__)
 
 EXPORT_NAME = "ledger_combined.parquet"
+FINDINGS_NAME = "findings.parquet"
 MISMATCHES_NAME = "schema_mismatches.parquet"
 
 
@@ -68,17 +70,12 @@ def handle_duplicates(
         totals = totals if totals is not None else duplicates.date_totals(ledger, key)
         findings = detect_duplicates(ledger, key, profile, totals).first().asDict()
         per_date = None
-    log.info(
-        "total rows %d, unique ids %d, duplicate rows %d (%.1f%%)",
-        findings["total_rows"], findings["unique_ids"], findings["duplicate_rows"], findings["duplicate_rate_pct"],
-    )
-    if findings["most_affected_date"] == "none":
-        log.info("no duplicates found")
-    else:
-        if per_date is None:
-            rows = duplicates.duplicates_per_date(ledger, key, profile, totals).collect()
-            per_date = [(r[SOURCE_DATE], r["duplicate_rows"]) for r in rows]
-        log.warning("duplicate rows by date: %s", per_date)
+    if per_date is None and findings["most_affected_date"] != "none":
+        rows = duplicates.duplicates_per_date(ledger, key, profile, totals).collect()
+        per_date = [(r[SOURCE_DATE], r["duplicate_rows"]) for r in rows]
+    log.info("keys in %r: %s", key, findings)
+    for date, rows in per_date or ():
+        log.info("delivered on %s: %d rows of repeated keys", date or "no date", rows)
     working = dedupe.keep_latest(ledger, key, null_keys) if remove else ledger
     if view_name:
         working.createOrReplaceTempView(view_name)
@@ -98,8 +95,7 @@ def analysis_job(
     key = resolve_unique_key(ledger, key)
     report_df = duplicate_report(ledger, key, compare_payloads)
     row = report_df.first()
-    path = write_report(row, output_dir)
-    log.info("duplicate report written to %s", path)
+    log.info("wrote %s", write_report(row, output_dir))
     return ledger.sparkSession.createDataFrame([row], report_df.schema)
 
 
@@ -112,24 +108,27 @@ def run_pipeline(
     export_name: str = EXPORT_NAME,
     mandatory: tuple[str, ...] = checks.MANDATORY_COLUMNS,
 ) -> dict:
-    """The default run over a delivery tree; failed checks are logged, never fatal.
+    """The default run over a delivery tree; findings are saved and never stop it.
 
     Steps: schema check from footers, load, duplicate report on the raw rows,
     duplicate detection (and removal when ``remove``), export of the working
-    rows with NULL counts taken during the write, then volume checks on the
-    exported rows. Returns the run's figures as a dict.
+    rows with NULL counts taken during the write, volume checks on the exported
+    rows, and a comparison of these with the rows that were written. The folder
+    then holds ``duplicate_analysis.json``, the export, the files whose columns
+    differ (``schema_mismatches.parquet``) and all findings with their figures
+    (``findings.parquet``). Returns the run's figures as a dict.
     """
-    export_path = f"{output_dir.rstrip('/')}/{export_name}"
-    if paths_overlap(output_dir, ledger_root):
-        raise ValueError(f"output path {output_dir!r} overlaps the input root {ledger_root!r}")
+    names = (export_name, MISMATCHES_NAME, FINDINGS_NAME, REPORT_FILE)
+    export_path, drift_path, findings_path, report_path = (f"{output_dir.rstrip('/')}/{name}" for name in names)
+    for path in (export_path, drift_path, findings_path, report_path):
+        if paths_overlap(path, ledger_root):
+            raise ValueError(f"output {path!r} overlaps the input root {ledger_root!r}")
 
     # One small row per file, read once for both the count and the examples.
     footers = materialize(file_footers(spark, ledger_root))
-    drift = schema.schema_drift(footers).filter(~F.col("matches"))
+    schema.schema_drift(footers).filter(~F.col("matches")).write.mode("overwrite").parquet(drift_path)
+    drift = spark.read.parquet(drift_path)
     drift_files = drift.count()
-    drift_path = f"{output_dir.rstrip('/')}/{MISMATCHES_NAME}"
-    drift.write.mode("overwrite").parquet(drift_path)
-    (log.warning if drift_files else log.info)("%d files differ from the first in their columns: %s", drift_files, drift_path)
 
     ledger = load_ledger(spark, ledger_root)
     key = resolve_unique_key(ledger, key)
@@ -137,7 +136,6 @@ def run_pipeline(
     profile = materialize(duplicates.key_profile(ledger, key))
     per_day = materialize(duplicates.date_totals(ledger, key))
     totals = per_day.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("t"), F.count(F.lit(1)).alias("d")).first()
-    log.info("loaded %d rows from %d date folders", totals["t"], totals["d"])
 
     report = duplicate_report(ledger, key, profile=profile, totals=per_day).first()
     write_report(report, output_dir)
@@ -146,18 +144,15 @@ def run_pipeline(
     working, findings = handle_duplicates(ledger, key, remove, profile=profile, totals=per_day, report=body)
     present = [c for c in mandatory if c in working.columns]
     if not present:
-        log.warning("none of the mandatory columns were found: %s", list(mandatory))
+        log.warning("the ledger has none of the columns %s", ", ".join(mandatory))
     metrics = {f"nulls_{c}": F.count_if(F.col(f"`{c}`").isNull()) for c in present}
-    written = export_with_metrics(working, export_path, ledger_root, metrics=metrics)
-
+    written = export_with_metrics(working, export_path, ledger_root, metrics=metrics | content_metrics(working))
     null_counts = {c: int(written[f"nulls_{c}"]) for c in present}
-    for c, n in null_counts.items():
-        (log.warning if n else log.info)("%r has %d NULL values", c, n)
 
     exported = spark.read.parquet(export_path)
     per_date = checks.row_counts_by_date(exported)
     low = checks.low_volume_dates(exported, counts=per_date).collect()
-    checks.warn_low_volume(low, 1 if written["rows"] else 0)
+    run_findings(drift, null_counts, body["duplicates_per_date"], low).coalesce(1).write.mode("overwrite").parquet(findings_path)
 
     result = {
         "key": key,
@@ -169,13 +164,14 @@ def run_pipeline(
         "low_volume_dates": sorted(r[SOURCE_DATE] for r in low),
         "exported_rows": int(written["rows"]),
         "export_path": export_path,
+        "export_complete": same_content(exported, written),
+        "findings_path": findings_path,
         "most_affected_date": findings["most_affected_date"],
     }
     if remove:
         result["kept_rows"] = int(written["rows"])
         result["removed_rows"] = result["total_rows"] - result["kept_rows"]
-        log.info("removed %d duplicate rows, %d rows remain", result["removed_rows"], result["kept_rows"])
-    log.info("done: %d rows saved to %s", written["rows"], export_path)
+    log.info("figures: %s", result)
     return result
 
 

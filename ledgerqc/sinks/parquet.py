@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ledgerqc.functions.compare import comparable
 from ledgerqc.sources.tree import without_position
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,25 @@ def paths_overlap(a: str, b: str) -> bool:
     return parts_a[:n] == parts_b[:n]
 
 
+def content_metrics(df: DataFrame) -> dict[str, Column]:
+    """Aggregates that tell one bag of rows from another whatever their order: a lost, doubled or changed row shows."""
+    values = []
+    for field in sorted(without_position(df).schema, key=lambda f: f.name):
+        column = F.col(f"`{field.name}`")
+        values += [column.isNull(), comparable(column, field.dataType)]
+    row = F.xxhash64(*values).cast("decimal(20,0)")
+    return {"content_rows": F.count(F.lit(1)), "content_sum": F.coalesce(F.sum(row), F.lit(0).cast("decimal(30,0)"))}
+
+
+def same_content(written: DataFrame, expected: dict) -> bool:
+    """Whether a table read back has the ``content_metrics`` that were taken from the rows written to it."""
+    found = written.agg(*(c.alias(n) for n, c in content_metrics(written).items())).first().asDict()
+    same = all(found[name] == expected[name] for name in found)
+    (log.info if same else log.error)("%d rows read back, %d written, contents %s", found["content_rows"],
+                                      expected["content_rows"], "equal" if same else "differ")
+    return same
+
+
 def export_with_metrics(
     df: DataFrame,
     path: str,

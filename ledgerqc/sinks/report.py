@@ -8,11 +8,9 @@ of columns, never by the number of rows, so it is safe to bring to the driver.
 from __future__ import annotations
 
 import json
-import os
-from urllib.parse import urlparse
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 REPORT_FILE = "duplicate_analysis.json"
 
@@ -61,23 +59,15 @@ def write_report(report: DataFrame | Row | dict, output_dir: str) -> str:
 def write_json(text: str, output_dir: str, name: str) -> str:
     """Writes ``text`` as ``name`` in ``output_dir`` (created if missing); returns the path.
 
-    Local paths and ``file:`` URIs are written directly; other URIs (``s3://``,
-    ``gs://``, ``hdfs://`` ...) go through PyArrow's file systems.
+    The file goes through Spark's own file systems, so it lands in the same
+    store as tables written to that folder, whatever the path's scheme.
     """
-    parsed = urlparse(output_dir)
-    if parsed.scheme and len(parsed.scheme) > 1 and parsed.scheme != "file":
-        import pyarrow.fs as pafs
-
-        fs, base = pafs.FileSystem.from_uri(output_dir)
-        fs.create_dir(base, recursive=True)
-        target = f"{base.rstrip('/')}/{name}"
-        with fs.open_output_stream(target) as out:
-            out.write(text.encode("utf-8"))
-        return f"{output_dir.rstrip('/')}/{name}"
-    if output_dir.startswith("file:"):
-        output_dir = "/" + output_dir[len("file:"):].lstrip("/")
-    os.makedirs(output_dir, exist_ok=True)
-    path = os.path.join(output_dir, name)
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write(text)
+    spark = SparkSession.active()
+    path = f"{output_dir.rstrip('/')}/{name}"
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        out.write(text.encode("utf-8"))
+    finally:
+        out.close()
     return path
