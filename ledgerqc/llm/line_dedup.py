@@ -11,6 +11,11 @@ shared shingle rule out most pairs, and the rest are compared in full. Rarity is
 counted over all documents in a table of hashed shingles, so a passage that
 many lines share comes last in each; shingles that share an entry only make the
 order less sharp.
+
+Texts are read again for each step rather than kept as shingles: first which
+rare shingles two different lines share, then the lines that have these, then
+the full sets of those that may match. Each step shuffles only a few numbers for
+what the one before has left.
 """
 
 from __future__ import annotations
@@ -36,25 +41,36 @@ LEAST_PERCENT = 80
 COUNT_BITS = 20
 _RARITY_BITS, _TOKEN_BITS = 6, 42
 
-_LINES = "array<struct<line: int, key: bigint, n: int, tokens: array<bigint>>>"
+_LINES = "array<struct<line: int, key: bigint, n: int, tokens: array<bigint>, places: array<int>>>"
+_COUNT_PARTS = 64
 
 
 def shingle_counts(texts: DataFrame) -> np.ndarray:
     """How often the shingles of each hash occur in the lines of a table with one column of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        total = np.zeros(1 << COUNT_BITS, dtype=np.int32)
         for batch in batches:
             for part in slices(batch.column(0)):
                 runs, _ = _shingles(split_words(_by_line(part)[0], not_white_space()))
-                total += np.bincount(_slot(runs), minlength=len(total))
-        slot = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slot, pa.int32()), pa.array(total[slot])], names=["slot", "n"])
+                total += np.bincount(_slot(runs), minlength=len(total)).astype(np.int32)
+        parts = [x.tobytes() for x in np.split(total, _COUNT_PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(_COUNT_PARTS), pa.int32()), pa.array(parts)], names=["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_part: dict[int, np.ndarray] = {}
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                by_part[part] = by_part.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64)
+            sums = [x.tobytes() for x in by_part.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(by_part, pa.int32()), pa.array(sums, pa.binary())], names=["part", "counts"])
 
-    rows = texts.mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-    counts[rows["slot"].to_numpy()] = rows["n"].to_numpy()
-    return counts
+    schema = "part int, counts binary"
+    rows = texts.mapInArrow(count, schema).repartition(_COUNT_PARTS, "part").mapInArrow(add, schema).toArrow()
+    counts = np.zeros((_COUNT_PARTS, (1 << COUNT_BITS) // _COUNT_PARTS), dtype=np.int64)
+    for part, found in zip(rows["part"].to_pylist(), rows["counts"].to_pylist(), strict=True):
+        counts[part] += np.frombuffer(found, np.int64)
+    return counts.ravel()
 
 
 def _slot(runs: np.ndarray) -> np.ndarray:
@@ -101,16 +117,19 @@ def _tokens(words: Words, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct(tokens, row, len(words.bounds) - 1)
 
 
-def _lines(text: Column, counts: np.ndarray, wanted: np.ndarray | None = None) -> Column:
-    """Per text its lines with words: number, key of the set, its size, and shingles.
+def _lines(
+    text: Column, counts: np.ndarray, tokens: str, of_lines: np.ndarray | None = None, among: np.ndarray | None = None
+) -> Column:
+    """Per text its lines with words: number, key of the set, its size, and shingles with their places.
 
-    Without ``wanted`` these are the rare shingles to join by; with it, lines
-    whose key passes that sieve come with all of them. Lines under five words
-    are compared by key alone: they have size 0, no shingles, and are left out
-    with ``wanted``.
+    ``tokens`` is ``none``, ``rare`` for the shingles to join by, or ``all``. The
+    sieves ``of_lines`` and ``among`` leave out other lines and shingles. Lines
+    under five words are compared by key alone: they have size 0, no shingles,
+    and come only with ``none``.
     """
     rarity = np.minimum(np.log2(counts + 1) * 2, (1 << _RARITY_BITS) - 1).astype(np.uint8)
-    line = pa.struct([("line", pa.int32()), ("key", pa.int64()), ("n", pa.int32()), ("tokens", pa.list_(pa.int64()))])
+    kinds = [("line", pa.int32()), ("key", pa.int64()), ("n", pa.int32()), ("tokens", pa.list_(pa.int64())), ("places", pa.list_(pa.int32()))]
+    line = pa.struct(kinds)
 
     @arrow_udf(_LINES)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -119,30 +138,38 @@ def _lines(text: Column, counts: np.ndarray, wanted: np.ndarray | None = None) -
             for part in slices(texts, 1 << 20):
                 lines, text_row, number = _by_line(part)
                 words = split_words(lines, not_white_space())
-                tokens, bounds = _tokens(words, rarity)
+                sets, bounds = _tokens(words, rarity)
                 size = np.diff(bounds)
-                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens + np.uint64(1)))))
+                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(sets + np.uint64(1)))))
                 keys = mix(sums[bounds[1:]] - sums[bounds[:-1]]) >> np.uint64(1)
-                kept = size > 0 if wanted is None else (size > 0) & passes(wanted, keys)
-                taken = size - (LEAST_PERCENT * size + 99) // 100 + 1 if wanted is None else size
-                if wanted is None:
+                kept = size > 0 if of_lines is None else (size > 0) & passes(of_lines, keys)
+                place = np.arange(len(sets)) - np.repeat(bounds[:-1], size)
+                taken = np.repeat(kept & (tokens != "none"), size)
+                if tokens == "rare":
+                    taken &= place < np.repeat(size - (LEAST_PERCENT * size + 99) // 100 + 1, size)
+                if among is not None:
+                    taken &= passes(among, sets)
+                of = np.bincount(np.repeat(np.arange(len(size)), size)[taken], minlength=len(size))
+                if tokens == "none":
                     short, hashes = _short_lines(words)
-                    kept[short], keys[short], taken[short] = True, hashes >> np.uint64(1), 0
-                place = np.arange(len(tokens)) - np.repeat(bounds[:-1], size)
-                tokens = tokens[np.repeat(kept, size) & (place < np.repeat(taken, size))]
+                    kept[short], keys[short] = True, hashes >> np.uint64(1)
+                else:
+                    kept &= of > 0
                 found.append((
                     np.bincount(text_row[kept], minlength=len(part.offsets) - 1), number[kept], keys[kept], size[kept],
-                    taken[kept], tokens,
+                    of[kept], sets[taken], place[taken],
                 ))
             if not found:
                 yield pa.array([], pa.list_(line))
                 continue
-            per_text, number, keys, size, taken, tokens = (np.concatenate(x) for x in zip(*found, strict=True))
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.concatenate(([0], np.cumsum(taken))), pa.int32()), pa.array(tokens.view(np.int64))
-            )
+            per_text, number, keys, size, of, sets, place = (np.concatenate(x) for x in zip(*found, strict=True))
+            bounds = pa.array(np.concatenate(([0], np.cumsum(of))), pa.int32())
             rows = pa.StructArray.from_arrays(
-                [pa.array(number, pa.int32()), pa.array(keys.view(np.int64)), pa.array(size, pa.int32()), lists],
+                [
+                    pa.array(number, pa.int32()), pa.array(keys.view(np.int64)), pa.array(size, pa.int32()),
+                    pa.ListArray.from_arrays(bounds, pa.array(sets.view(np.int64))),
+                    pa.ListArray.from_arrays(bounds, pa.array(place, pa.int32())),
+                ],
                 fields=list(line),
             )
             yield pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(per_text))), pa.int32()), rows)
@@ -150,13 +177,19 @@ def _lines(text: Column, counts: np.ndarray, wanted: np.ndarray | None = None) -
     return find(text)
 
 
-def _matching(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+def _matching(pairs: DataFrame, texts: DataFrame, counts: np.ndarray) -> DataFrame:
     """Keys ``key`` of the pairs ``key, earlier`` whose full sets match."""
-    later = contents.select("key", "tokens")
+    keys = stage(pairs.select(F.explode(F.array("key", "earlier")).alias("key")).distinct(), "lines-to-compare")
+    wanted = _lines(F.col("text"), counts, "all", of_lines=build_sieve(keys, "key"))
+    contents = stage(
+        texts.select(F.explode(wanted).alias("l")).select("l.key", "l.tokens").join(broadcast_if_small(keys), "key", "left_semi")
+        .groupBy("key").agg(F.any_value("tokens").alias("tokens")),
+        "line-contents",
+    )
     earlier = contents.select(F.col("key").alias("earlier"), F.col("tokens").alias("tokens_b"))
     same = F.size(F.array_intersect("tokens", "tokens_b"))
     return (
-        pairs.join(later, "key")
+        pairs.join(contents, "key")
         .join(earlier, "earlier")
         .select("key", (F.size("tokens") + F.size("tokens_b")).alias("both"), same.alias("same"))
         .filter(100 * F.col("same") >= LEAST_PERCENT * (F.col("both") - F.col("same")))
@@ -165,6 +198,30 @@ def _matching(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     )
 
 
+def _rare_shingles(texts: DataFrame, counts: np.ndarray) -> DataFrame:
+    """``token, key, first, n, at``: the lines with rare shingles that two or more different lines have.
+
+    ``first`` is where a line of that set stands first, ``at`` the shingle's place.
+    """
+    rare = texts.select(F.explode(_lines(F.col("text"), counts, "rare")).alias("l"))
+    common = stage(
+        rare.select("l.key", F.explode("l.tokens").alias("token"))
+        .groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high").select("token"),
+        "shared-shingles",
+    )
+    among = _lines(F.col("text"), counts, "rare", among=build_sieve(common, "token"))
+    places = texts.select("doc_id", "text_key", F.explode(among).alias("l")).select(
+        "l.key", "l.n", F.struct("doc_id", "l.line", "text_key").alias("first"),
+        F.explode(F.arrays_zip("l.tokens", "l.places")).alias("t"),
+    )
+    return stage(
+        places.select("key", "n", "first", F.col("t.tokens").alias("token"), F.col("t.places").alias("at"))
+        .join(broadcast_if_small(common), "token", "left_semi")
+        .groupBy("token", "key", "n", "at").agg(F.min("first").alias("first")),
+        "lines-by-shingle",
+    )
+
+
 def repeated_lines(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id, text_key, n_removed, removed``: numbers of the lines to remove, for documents that have any.
 
@@ -173,46 +230,42 @@ def repeated_lines(documents: DataFrame, text: str = "text", doc_id: str = "doc_
     """
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     counts = shingle_counts(texts.select("text"))
-    lines = stage(
-        texts.select("doc_id", "text_key", F.explode(_lines(F.col("text"), counts)).alias("l"))
-        .select("doc_id", "text_key", "l.*"),
-        "lines",
-    )
-    first = F.min(F.struct("doc_id", "line", "text_key")).alias("first")
-    sets = stage(
-        lines.groupBy("key").agg(first, F.count(F.lit(1)).alias("copies"), F.min("n").alias("n"), F.any_value("tokens").alias("tokens")),
-        "line-sets",
-    )
-    tokens = sets.select("key", "first", "n", F.posexplode("tokens").alias("at", "token"))
+    shared = _rare_shingles(texts, counts)
     common = stage(
-        tokens.groupBy("token").agg(F.min(F.struct("first", "key", "n", "at")).alias("f"), F.count(F.lit(1)).alias("sets"))
-        .filter("sets > 1").select("token", "sets", *(F.col(f"f.{c}").alias(f"{c}_0") for c in ("key", "n", "at"))),
-        "shared-shingles",
+        shared.groupBy("token").agg(F.min(F.struct("first", "key", "n", "at")).alias("f"), F.count(F.lit(1)).alias("sets"))
+        .select("token", "sets", *(F.col(f"f.{c}").alias(f"{c}_0") for c in ("key", "n", "at"))),
+        "first-lines-by-shingle",
     )
-    shared = stage(tokens.join(broadcast_if_small(common), "token"), "lines-by-shingle")
-    contents = _contents(texts, sets, shared, counts)
+    shared = shared.join(broadcast_if_small(common), "token")
     near = shared.filter((F.col("key") != F.col("key_0")) & _possible("n", "at", "n_0", "at_0"))
     pairs = stage(near.select("key", F.col("key_0").alias("earlier")).distinct(), "first-pairs")
-    matched = stage(_matching(pairs, contents), "first-matches")
+    matched = stage(_matching(pairs, texts, counts), "first-matches")
     rest = shared.filter("sets > 2 AND key <> key_0").select("token", "key", "first", "n", "at")
     others = rest.select("token", *(F.col(c).alias(f"{c}_b") for c in ("key", "first", "n", "at")))
-    open_pairs = (
+    open_pairs = stage(
         rest.join(broadcast_if_small(matched), "key", "left_anti")
         .join(others, "token")
         .filter((F.col("first_b") < F.col("first")) & _possible("n", "at", "n_b", "at_b"))
         .select("key", F.col("key_b").alias("earlier"))
-        .distinct()
+        .distinct(),
+        "open-pairs",
     )
-    matched = stage(matched.unionByName(_matching(open_pairs, contents)), "matched-lines")
-    judged = stage(
-        sets.join(broadcast_if_small(matched.withColumn("matched", F.lit(True))), "key", "left")
-        .filter("matched OR copies > 1").select("key", "first", F.coalesce("matched", F.lit(False)).alias("matched")),
-        "judged-lines",
+    matched = stage(matched.unionByName(_matching(open_pairs, texts, counts)), "matched-lines")
+    lines = stage(
+        texts.select("doc_id", "text_key", F.explode(_lines(F.col("text"), counts, "none")).alias("l"))
+        .select("doc_id", "text_key", "l.line", "l.key"),
+        "lines",
+    )
+    place = F.struct("doc_id", "line", "text_key")
+    copied = lines.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    copied = stage(copied.drop("copies"), "copied-lines")
+    removed = (
+        lines.join(broadcast_if_small(copied), "key", "left")
+        .join(broadcast_if_small(matched.withColumn("matched", F.lit(True))), "key", "left")
+        .filter(F.coalesce("matched", place != F.col("first"), F.lit(False)))
     )
-    later = F.col("matched") | (F.struct("doc_id", "line", "text_key") != F.col("first"))
     return stage(
-        lines.select("doc_id", "text_key", "line", "key").join(broadcast_if_small(judged), "key").filter(later)
-        .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
+        removed.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
         .withColumn("n_removed", F.size("removed").cast("bigint")),
         "removed-lines",
     )
@@ -230,22 +283,6 @@ def _possible(n: str, at: str, m: str, at_m: str) -> Column:
     )
 
 
-def _contents(texts: DataFrame, sets: DataFrame, shared: DataFrame, counts: np.ndarray) -> DataFrame:
-    """All shingles of the lines that share one, read from the texts where these lines stand first."""
-    keys = stage(shared.select("key").distinct(), "shared-lines")
-    bits = build_sieve(keys, "key")
-    places = stage(
-        sets.join(broadcast_if_small(keys), "key", "left_semi").select(F.col("first.text_key").alias("text_key")).distinct(),
-        "shared-texts",
-    )
-    return stage(
-        texts.join(broadcast_if_small(places), "text_key", "left_semi")
-        .select(F.explode(_lines(F.col("text"), counts, bits)).alias("l"))
-        .groupBy("l.key").agg(F.any_value("l.tokens").alias("tokens")),
-        "line-contents",
-    )
-
-
 def without_repeated_lines(
     documents: DataFrame, text: str = "text", doc_id: str = "doc_id", drop_emptied: bool = False
 ) -> DataFrame:
