@@ -201,7 +201,7 @@ def _matching(pairs: DataFrame, texts: DataFrame, counts: np.ndarray) -> DataFra
 def _rare_shingles(texts: DataFrame, counts: np.ndarray) -> DataFrame:
     """``token, key, first, n, at``: the lines with rare shingles that two or more different lines have.
 
-    ``first`` is where a line of that set stands first, ``at`` the shingle's place.
+    Some shingles of a single line pass the sieve too. ``first`` is where a line of that set stands first, ``at`` the shingle's place.
     """
     rare = texts.select(F.explode(_lines(F.col("text"), counts, "rare")).alias("l"))
     common = stage(
@@ -216,7 +216,6 @@ def _rare_shingles(texts: DataFrame, counts: np.ndarray) -> DataFrame:
     )
     return stage(
         places.select("key", "n", "first", F.col("t.tokens").alias("token"), F.col("t.places").alias("at"))
-        .join(broadcast_if_small(common), "token", "left_semi")
         .groupBy("token", "key", "n", "at").agg(F.min("first").alias("first")),
         "lines-by-shingle",
     )
@@ -233,7 +232,7 @@ def repeated_lines(documents: DataFrame, text: str = "text", doc_id: str = "doc_
     shared = _rare_shingles(texts, counts)
     common = stage(
         shared.groupBy("token").agg(F.min(F.struct("first", "key", "n", "at")).alias("f"), F.count(F.lit(1)).alias("sets"))
-        .select("token", "sets", *(F.col(f"f.{c}").alias(f"{c}_0") for c in ("key", "n", "at"))),
+        .filter("sets > 1").select("token", "sets", *(F.col(f"f.{c}").alias(f"{c}_0") for c in ("key", "n", "at"))),
         "first-lines-by-shingle",
     )
     shared = shared.join(broadcast_if_small(common), "token")

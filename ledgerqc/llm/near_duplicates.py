@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -217,9 +217,11 @@ def _open_pairs(compared: DataFrame, labels: DataFrame, contents: DataFrame, lea
 
     One of each pair is outside the centre's component. What two sets have in
     common is partly in the centre, at most as much as either has in common
-    with it, and partly beside it. The second part is counted by a join on the
-    shingles that the centre lacks, so sets that only resemble the centre are
-    never paired.
+    with it, and partly beside it. If the first part can't be enough, they also
+    share one of each set's rarest shingles that the centre lacks: with these in
+    order of how many sets have them, it is among the first fifth of the set's
+    size. So sets that only resemble the centre, or share one long passage
+    beside it, are not paired.
     """
     named = labels.select(F.col("set_key").alias("a"), "component")
     mains = labels.select(F.col("set_key").alias("b"), F.col("component").alias("main"))
@@ -244,20 +246,28 @@ def _open_pairs(compared: DataFrame, labels: DataFrame, contents: DataFrame, lea
     def paired(sets: DataFrame, on: list[str]) -> DataFrame:
         """Sets outside the centre's component with those of other components, if their sizes allow a link."""
         outside = sets.filter("NOT mainly").drop("mainly").withColumnsRenamed(
-            {"n": "n_a", "same": "same_a", "component": "component_a"}
+            {"n": "n_a", "same": "same_a", "component": "component_a", "left": "left_a"}
         )
-        others = sets.withColumnsRenamed({"a": "b", "n": "n_b", "same": "same_b", "component": "component_b"})
+        others = sets.withColumnsRenamed({"a": "b", "n": "n_b", "same": "same_b", "component": "component_b", "left": "left_b"})
         sizes = 100 * F.least("n_a", "n_b") >= least_percent * F.greatest("n_a", "n_b")
         once = F.col("mainly") | (F.col("a") < F.col("b"))
         return outside.join(others, on).filter((F.col("component_a") != F.col("component_b")) & sizes & once)
 
     in_centre = F.least("same_a", "same_b")
     alike = paired(placed, ["centre"]).withColumn("most", in_centre).filter(_similar("most", least_percent)).select("a", "b")
-    by_item = (
-        paired(beside, ["centre", "item"]).groupBy("centre", "a", "b", "n_a", "n_b", in_centre.alias("inside"))
-        .agg(F.count(F.lit(1)).alias("beside"))
-        .withColumn("most", F.col("inside") + F.col("beside")).filter(_similar("most", least_percent)).select("a", "b")
+    frequent = stage(
+        beside.groupBy("centre", "item").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1"), "frequent-beside-centre"
     )
+    in_order = Window.partitionBy("centre", "a").orderBy(F.coalesce("sets", F.lit(1)), "item")
+    rare = stage(
+        beside.join(broadcast_if_small(frequent), ["centre", "item"], "left").withColumn("place", F.row_number().over(in_order))
+        .filter(F.col("sets").isNotNull() & (100 * (F.col("place") - 1) <= (100 - least_percent) * F.col("n")))
+        .withColumn("left", F.col("n") - F.col("same") - F.col("place") + 1).drop("sets", "place"),
+        "rare-beside-centre",
+    )
+    # Behind the first rare shingle that two sets share, they have at most so many more in common.
+    most = in_centre + F.least("left_a", "left_b")
+    by_item = paired(rare, ["centre", "item"]).withColumn("most", most).filter(_similar("most", least_percent)).select("a", "b")
     return alike.unionByName(by_item).distinct()
 
 
