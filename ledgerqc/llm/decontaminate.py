@@ -179,14 +179,9 @@ def _covered(spans: Column) -> Column:
 def without_benchmark_passages(
     documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id"
 ) -> DataFrame:
-    """The documents that share no passage with the benchmark, with all their columns."""
+    """The documents that share no passage with the benchmark, with all their columns, whatever their names."""
     found = stage(
         benchmark_passages(documents, benchmark, text, item).filter("n_hit > 0").select("text_key").distinct(),
         "contaminated",
     )
-    clean = documents.join(
-        broadcast_if_small(found.withColumnRenamed("text_key", "_text_key")),
-        F.xxhash64(documents[text]) == F.col("_text_key"),
-        "left_anti",
-    )
-    return clean.select(*documents.columns)
+    return documents.join(broadcast_if_small(found), F.xxhash64(documents[text]) == found["text_key"], "left_anti")

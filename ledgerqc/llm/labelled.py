@@ -5,12 +5,12 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: The most rows of each class, and the longest text in characters, that a sample takes.
+#: The most rows that a sample takes of each class, and the characters after which it takes no further text.
 ROWS_PER_CLASS = 2000
-LONGEST_TEXT = 20_000
+CHARS_PER_CLASS = 20_000_000
 
 
 class Sample(NamedTuple):
@@ -27,8 +27,9 @@ def labelled_sample(
     """At most ``rows_per_class`` documents for each of the labels 0 and 1, the same ones on every run.
 
     ``usable`` says which rows of ``labels`` may be learned from. Documents are
-    chosen by a hash of their id; texts that are NULL or over LONGEST_TEXT are
-    passed over, which bounds the driver's memory.
+    taken whole in the order of a hash of their id, until a class has
+    CHARS_PER_CLASS characters; that bounds the driver's memory. NULL texts are
+    passed over.
     """
     known = labels.filter(usable & F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
@@ -36,10 +37,13 @@ def labelled_sample(
     chosen = known.filter("label = 0").orderBy(*order).limit(rows_per_class).unionByName(
         known.filter("label = 1").orderBy(*order).limit(rows_per_class)
     )
+    before = Window.partitionBy("label").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .filter(F.length("text") <= LONGEST_TEXT)
+        .filter("text IS NOT NULL")
+        .withColumn("taken", F.coalesce(F.sum(F.length("text")).over(before), F.lit(0)))
+        .filter(F.col("taken") < CHARS_PER_CLASS)
         .select("doc_id", "text", "label")
         .toArrow()
         .sort_by([("doc_id", "ascending"), ("label", "ascending")])

@@ -285,21 +285,18 @@ def _possible(n: str, at: str, m: str, at_m: str) -> Column:
 def without_repeated_lines(
     documents: DataFrame, text: str = "text", doc_id: str = "doc_id", drop_emptied: bool = False
 ) -> DataFrame:
-    """All documents with repeated lines taken out of their text; other columns stay as they are.
+    """All documents with repeated lines taken out of their text; other columns stay as they are, whatever their names.
 
     A text whose every line goes is empty; NULL stays NULL. With
     ``drop_emptied``, documents that lose all their words this way go too: each
     of their lines stands in an earlier document.
     """
-    removed = repeated_lines(documents, text, doc_id).select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), F.col("removed").alias("_removed")
-    )
-    same = documents[doc_id].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(documents[text]) == F.col("_text_key"))
-    left = F.filter(F.split(documents[text], "\n"), lambda line, i: ~F.array_contains("_removed", i))
-    cleaned = F.when(F.col("_removed").isNull(), documents[text]).otherwise(F.array_join(left, "\n"))
-    result = documents.join(broadcast_if_small(removed), same, "left").select(
-        *(cleaned.alias(c) if c == text else documents[c] for c in documents.columns), F.col("_removed").isNotNull().alias("_cut")
-    )
+    removed = repeated_lines(documents, text, doc_id)
+    same = documents[doc_id].eqNullSafe(removed["doc_id"]) & (F.xxhash64(documents[text]) == removed["text_key"])
+    numbers = removed["removed"]
+    left = F.filter(F.split(documents[text], "\n"), lambda line, i: ~F.array_contains(numbers, i))
+    cleaned = F.when(numbers.isNull(), documents[text]).otherwise(F.array_join(left, "\n"))
+    result = documents.join(broadcast_if_small(removed), same, "left")
     if drop_emptied:
-        result = result.filter(~F.col("_cut") | F.col(text).rlike(r"[^ \t\n\x0B\f\r]"))
-    return result.drop("_cut")
+        result = result.filter(numbers.isNull() | cleaned.rlike(r"[^ \t\n\x0B\f\r]"))
+    return result.select(*(cleaned.alias(c) if c == text else documents[c] for c in documents.columns))

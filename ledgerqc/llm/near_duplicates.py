@@ -276,7 +276,8 @@ def without_near_duplicates(documents: DataFrame, text: str = "text", doc_id: st
 
     A document is told by its id and text together, so different texts that
     share an id, or have none, are judged apart. Of rows that share both, one
-    stays. Rows with neither an id nor words all stay.
+    stays. Rows with neither an id nor words all stay. Other columns keep their
+    names and values, whatever they are called.
     """
     sketched, labels = _linked_sets(documents, text, doc_id, SHINGLE_WORDS, LEAST_PERCENT)
     found = stage(
@@ -291,13 +292,15 @@ def without_near_duplicates(documents: DataFrame, text: str = "text", doc_id: st
         .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("documents")).filter("documents > 1").drop("documents"),
         "first-documents",
     )
-    key = [F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")]
-    dropped = stage(found.join(broadcast_if_small(first), "component").filter(place != F.col("first")).select(key), "near-duplicates")
-    repeated = stage(found.filter("copies > 1 AND (doc_id IS NOT NULL OR component IS NOT NULL)").select(key), "repeated-rows")
-    same = documents[doc_id].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(documents[text]) == F.col("_text_key"))
-    kept = documents.join(broadcast_if_small(dropped), same, "left_anti")
-    if not repeated.isEmpty():
-        repeated = broadcast_if_small(repeated)
-        once = kept.join(repeated, same, "left_semi").dropDuplicates([doc_id, text])
-        kept = kept.join(repeated, same, "left_anti").unionByName(once)
-    return kept.select(*documents.columns)
+    key = ("doc_id", "text_key")
+    dropped = stage(found.join(broadcast_if_small(first), "component").filter(place != F.col("first")).select(*key), "near-duplicates")
+    repeated = stage(found.filter("copies > 1 AND (doc_id IS NOT NULL OR component IS NOT NULL)").select(*key), "repeated-rows")
+
+    def same(others: DataFrame) -> Column:
+        return documents[doc_id].eqNullSafe(others["doc_id"]) & (F.xxhash64(documents[text]) == others["text_key"])
+
+    kept = documents.join(broadcast_if_small(dropped), same(dropped), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(broadcast_if_small(repeated), same(repeated), "left_semi").dropDuplicates([doc_id, text])
+    return kept.join(broadcast_if_small(repeated), same(repeated), "left_anti").unionByName(once)

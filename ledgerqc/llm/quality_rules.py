@@ -54,6 +54,10 @@ WORD_LIMIT_SHARE = 0.75
 #: Share of common words from which a language's texts are compared by words.
 LEAST_COMMON_SHARE = 0.05
 
+#: Passing texts that a language needs for a reference, and their least share of all passing texts.
+LEAST_TEXTS = 20
+LEAST_TEXT_SHARE = 0.01
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = ", ".join(f"{c} bigint" for c in _COUNTS) + ", histogram array<float>"
 
@@ -170,9 +174,10 @@ def apply_quality_rules(
 ) -> DataFrame:
     """One row per document: the columns ``keep``, the five counts, ``base_failed``, both distances and ``kept``.
 
-    References cover every language named in ``language``; texts without one
-    give none but are judged all the same. Without any reference, only the
-    counting rules decide.
+    References cover the languages named in ``language`` that have at least
+    LEAST_TEXTS passing texts and one in a hundred of all, so a few texts under
+    a stray name set no standard. Texts of other languages, or of none, are judged
+    all the same. Without any reference, only the counting rules decide.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
@@ -186,12 +191,14 @@ def apply_quality_rules(
         "text-measures",
     )
     size = N_CLASSES + len(COMMON_WORDS) + 1
+    usual = measured.filter(~failed & F.col("language").isNotNull())
+    enough = max(LEAST_TEXTS, LEAST_TEXT_SHARE * usual.count())
     means = (
-        measured.filter(~failed & F.col("language").isNotNull())
-        .groupBy("language")
-        .agg(*(F.avg(F.col("histogram")[i]).alias(f"h{i}") for i in range(size)))
+        usual.groupBy("language")
+        .agg(F.count(F.lit(1)).alias("texts"), *(F.avg(F.col("histogram")[i]).alias(f"h{i}") for i in range(size)))
+        .filter(F.col("texts") >= enough)
         .orderBy("language")
-        .drop("language")
+        .drop("language", "texts")
         .collect()
     )
     references = np.array([list(r) for r in means]).reshape(-1, size)
