@@ -7,11 +7,11 @@ and is *exact* when all payload columns (all but the key and the delivery
 tags) equal the original's by value, NULL equal to NULL.
 
 Plan: a narrow aggregate finds each duplicated key's original by its delivery
-rank (partial aggregation absorbs hot keys); one join on the key tags the
-rows of duplicated keys with the original's identity; an aggregate over the
-tagged rows picks each key's original payload, and the copies meet it in a
-join on the key. Both branches read the same shuffle of the ledger by key.
-Copies are compared value by value in the JVM.
+rank (partial aggregation absorbs hot keys). Rows of keys delivered once are
+dropped against it before anything wide is shuffled, and the rest are written
+once. Copies then meet their original, one row per key, in a join between
+written rows, whose partitions the planner can split where one key has many
+copies. Values are compared one by one in the JVM.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from ledgerqc.functions.compare import changed_columns
 from ledgerqc.functions.paths import FILENAME, ROW_IN_FILE, SOURCE_DATE, date_text_from_path
 from ledgerqc.operators.duplicates import delivery_rank
+from ledgerqc.session import broadcast_if_small, stage
 
 ORIG = "orig__"
 _FIRST = "_first"
@@ -53,36 +54,23 @@ def copy_pairs(df: DataFrame, key: str) -> DataFrame:
     df = _with_position(df)
     k = F.col(f"`{key}`")
     fields = payload_fields(df, key)
-    firsts = (
+    first_name, first_row = f"{ORIG}{FILENAME}", f"{ORIG}{ROW_IN_FILE}"
+    firsts = stage(
         df.filter(k.isNotNull())
         .groupBy(k)
         .agg(F.count(F.lit(1)).alias(_N), F.min(delivery_rank(df)).alias(_FIRST))
         .filter(F.col(_N) >= 2)
-        .select(
-            k,
-            F.col(f"{_FIRST}.{FILENAME}").alias(f"{ORIG}{FILENAME}"),
-            F.col(f"{_FIRST}.{ROW_IN_FILE}").alias(f"{ORIG}{ROW_IN_FILE}"),
-        )
+        .select(k, F.col(f"{_FIRST}.{FILENAME}").alias(first_name), F.col(f"{_FIRST}.{ROW_IN_FILE}").alias(first_row)),
+        "first-deliveries",
     )
-    # source_date is a function of filename: it is left out of the shuffled rows
-    # and derived again after the joins, so every consumer shuffles the same columns.
-    base = df.drop(SOURCE_DATE)
-    tagged = base.join(firsts, on=key, how="inner").withColumn(
-        "_is_original",
-        (F.col(FILENAME) == F.col(f"{ORIG}{FILENAME}")) & (F.col(ROW_IN_FILE) == F.col(f"{ORIG}{ROW_IN_FILE}")),
+    # source_date is a function of filename, so it is derived again after the joins.
+    is_original = (F.col(FILENAME) == F.col(first_name)) & (F.col(ROW_IN_FILE) == F.col(first_row))
+    tagged = df.drop(SOURCE_DATE).join(broadcast_if_small(firsts), on=key).withColumn("_is_original", is_original)
+    tagged = stage(tagged.drop(first_name, first_row), "repeated-keys")
+    originals = tagged.filter("_is_original").select(
+        k, F.col(FILENAME).alias(first_name), *(F.col(f"`{f.name}`").alias(f"{ORIG}{f.name}") for f in fields)
     )
-    # The original's payload per key, picked by an aggregate over the tagged
-    # rows: the same shuffle on the key feeds both the originals and the copies.
-    originals = tagged.groupBy(k).agg(
-        F.max_by(
-            F.struct(
-                F.col(FILENAME).alias(f"{ORIG}{FILENAME}"),
-                *[F.col(f"`{f.name}`").alias(f"{ORIG}{f.name}") for f in fields],
-            ),
-            F.col("_is_original"),
-        ).alias("_o")
-    ).select(k, "_o.*")
-    copies = tagged.filter(~F.col("_is_original")).drop(f"{ORIG}{FILENAME}", f"{ORIG}{ROW_IN_FILE}", "_is_original")
+    copies = tagged.filter("NOT _is_original").drop("_is_original")
     pairs = copies.join(originals, on=key, how="inner").select(
         *[c for c in copies.columns if c != ROW_IN_FILE],
         date_text_from_path(FILENAME).alias(SOURCE_DATE),

@@ -6,6 +6,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerqc.operators import checks, copies, dedupe, duplicates
 from ledgerqc.plans.report import duplicate_report
@@ -74,13 +75,31 @@ def test_no_broadcast_planned_from_file_size_estimates(spark, ledger):
     assert "BroadcastHashJoin" not in text and "BroadcastExchange" not in text
 
 
-def test_copy_comparison_shuffles_the_ledger_once(spark, ledger):
-    previous = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+def test_copy_comparison_reads_whole_rows_of_repeated_keys_only(spark, ledger):
+    pairs = copies.copy_pairs(ledger, "entry_id")
+    wide_scans = [line for line in plan(pairs).splitlines() if "FileScan" in line and "narrative" in line]
+    assert wide_scans and all("repeated-keys" in line for line in wide_scans)
+
+
+def test_copies_of_one_key_are_compared_in_several_tasks(spark):
+    # Made-up rows: half of them are one entry delivered again and again.
+    rows = spark.range(0, 40_000, numPartitions=8).select(
+        F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("entry_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"),
+        F.lit("2024-01-01/a.parquet").alias("filename"), F.lit("2024-01-01").alias("source_date"), F.col("id").alias("row_in_file"),
+    )
+    settings = {
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.files.maxPartitionBytes": "256k",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
-        text = plan(copies.copy_change_counts(ledger, "entry_id"))
+        tasks = copies.copy_pairs(rows, "entry_id").groupBy(F.spark_partition_id()).agg(
+            F.count_if(F.size("changed_columns") > 0).alias("count")
+        ).collect()
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", previous)
-    wide_scans = [line for line in text.splitlines() if "FileScan" in line and "narrative" in line]
-    assert len(wide_scans) == 1
-    assert "ReusedExchange" in text
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(t["count"] for t in tasks) == 20_000
+    assert len(tasks) > 3 and max(t["count"] for t in tasks) < 10_000
