@@ -51,6 +51,9 @@ PLAIN, INSIDE_MAIN, BESIDE = 0, 1, 2
 #: Words from which a block with few links counts as a paragraph.
 PARAGRAPH_WORDS = 10
 
+#: On a page with an article, text outside it stands beside it, unless it has more than so many times the article's words.
+OUTSIDE_TIMES = 4
+
 #: Labelled blocks: words, link share, words and link share of the block before and of the one after,
 #: section (0 plain, 1 inside an article, 2 beside the main text); then 1 for main text.
 LABELLED_BLOCKS = (
@@ -61,6 +64,13 @@ LABELLED_BLOCKS = (
     (12, 0.75, 4, 1.00, 6, 0.66, 0, 0), (30, 0.90, 5, 1.00, 8, 1.00, 0, 0), (4, 0.00, 2, 1.00, 3, 1.00, 0, 0),
     (6, 0.00, 5, 0.60, 4, 1.00, 0, 0), (8, 0.50, 90, 0.00, 2, 1.00, 0, 0), (7, 0.00, 4, 0.00, 3, 1.00, 0, 0),
     (2, 0.00, 0, 0.00, 1, 1.00, 0, 0), (5, 0.00, 6, 0.00, 0, 0.00, 0, 0), (9, 1.00, 70, 0.00, 60, 0.00, 0, 0),
+    (65, 0.00, 0, 0.00, 0, 0.00, 0, 1), (40, 0.00, 1, 1.00, 1, 1.00, 0, 1), (24, 0.04, 3, 0.00, 0, 0.00, 0, 1),
+    (90, 0.02, 5, 1.00, 2, 1.00, 0, 1), (31, 0.10, 6, 0.00, 4, 0.00, 0, 1), (52, 0.00, 2, 0.00, 3, 1.00, 0, 1),
+    (17, 0.00, 0, 0.00, 58, 0.00, 0, 1), (20, 0.00, 4, 0.00, 35, 0.00, 0, 1), (5, 0.00, 0, 0.00, 65, 0.00, 0, 1),
+    (3, 0.00, 1, 1.00, 44, 0.00, 0, 1), (6, 0.00, 2, 1.00, 28, 0.05, 0, 1), (4, 0.00, 5, 0.00, 80, 0.00, 0, 1),
+    (40, 0.95, 0, 0.00, 65, 0.00, 0, 0), (16, 0.88, 60, 0.00, 0, 0.00, 0, 0), (70, 1.00, 4, 0.00, 3, 0.00, 0, 0),
+    (25, 0.72, 30, 0.00, 22, 0.00, 0, 0), (2, 1.00, 1, 1.00, 50, 0.00, 0, 0), (6, 0.66, 3, 0.00, 70, 0.00, 0, 0),
+    (8, 0.00, 65, 0.00, 0, 0.00, 0, 0), (5, 0.00, 40, 0.00, 1, 1.00, 0, 0), (7, 0.00, 1, 1.00, 0, 0.00, 0, 0),
     (80, 0.00, 10, 0.00, 95, 0.02, 1, 1), (1, 0.00, 40, 0.00, 1, 0.00, 1, 1), (2, 0.00, 1, 0.00, 1, 0.00, 1, 1),
     (9, 0.00, 8, 1.00, 45, 0.00, 1, 1), (14, 0.20, 60, 0.00, 33, 0.00, 1, 1), (5, 0.00, 0, 0.00, 0, 0.00, 1, 1),
     (40, 0.45, 22, 0.00, 71, 0.00, 1, 1), (6, 1.00, 50, 0.00, 48, 0.00, 1, 1), (3, 0.00, 90, 0.00, 9, 0.10, 1, 1),
@@ -214,6 +224,9 @@ def text_blocks(html: str) -> list[Block]:
     wrappers: frozenset[int] = frozenset()
     while (wrapper := (page := _read(html, wrappers)).wrapper()) is not None:
         wrappers |= {wrapper}
+    inside, plain = (sum(b.words for b in page.blocks if b.section == section) for section in (INSIDE_MAIN, PLAIN))
+    if inside and plain <= OUTSIDE_TIMES * inside:
+        return [b._replace(section=BESIDE) if b.section == PLAIN else b for b in page.blocks]
     return page.blocks
 
 

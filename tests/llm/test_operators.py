@@ -137,6 +137,23 @@ def test_page_text(spark):
     assert texts == ["Head & line\n\nFirst paragraph\n\nSecond", "", "", ""]
 
 
+def test_blocks_decide_on_pages_without_an_article():
+    table = np.array(html_text.LABELLED_BLOCKS, dtype=float)
+    tree = html_text.train_tree(table[:, :-1], table[:, -1])
+    long, other = " ".join(words(65, 30)), " ".join(words(40, 31))
+    links = "<ul><li><a href=/1>Home</a></li><li><a href=/2>Latest news</a></li></ul>"
+    pages = {
+        f"<html><body><p>{long}</p></body></html>": [long],
+        f"<body>{links}<h1>A title</h1><p>{long}</p>{links}</body>": ["A title", long],
+        f"<body><div>{long}</div><div><a href=/3>{other}</a></div><p>{other}</p><div>All rights reserved</div></body>": [long, other],
+        f"<body><div><a href=/1>{long}</a></div></body>": [],
+        f"<body>{links}{links}</body>": [],
+        f"<body><div>{' '.join(words(11, 32))}</div><article><h1>Title</h1><p>{long}</p></article></body>": ["Title", long],
+    }
+    for page, text in pages.items():
+        assert html_text.page_text(page, tree) == "\n\n".join(text), page
+
+
 def test_text_of_wrapped_pages():
     # Pages made up for this test.
     table = np.array(html_text.LABELLED_BLOCKS, dtype=float)
