@@ -43,7 +43,8 @@ CAPTURE_HEADER = "X-Capture-Number"
 BATCH_BYTES = 8 << 20
 
 _CAPTURES = (
-    "uri string, date string, capture bigint, headers string, payload binary, payload_bytes bigint, digest string"
+    "uri string, date string, content_type string, capture bigint, headers string, payload binary, payload_bytes bigint,"
+    " digest string"
 )
 _RECORDS = (
     "record_id string, record_type string, capture bigint, payload_bytes bigint, payload_digest string,"
@@ -51,6 +52,17 @@ _RECORDS = (
 )
 
 
+def _arc_fields(values: list[str], names: list[str]) -> dict[str, str]:
+    """Fields of a header line; an address or content type may itself hold spaces, so the date is looked for."""
+    date, kind, extra = names.index("archive-date"), names.index("content-type"), len(values) - len(names)
+    if extra > 0:
+        in_address = next((i for i in range(extra + 1) if re.fullmatch(r"\d{8,14}", values[date + i])), 0)
+        values = [" ".join(values[: in_address + 1]), *values[in_address + 1 :]]
+        end = kind + extra - in_address + 1
+        values = [*values[:kind], " ".join(values[kind:end]), *values[end:]]
+    return dict(zip(names, values))
+
+
 def arc_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields and content of every capture in an ARC file."""
     names = ARC_FIELDS["1"].lower().split()
@@ -64,7 +76,7 @@ def arc_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             listed = fields.partition("\n")[0] or ARC_FIELDS.get(version.split()[0], ARC_FIELDS["1"])
             names = listed.lower().split()
         else:
-            yield dict(zip(names, values, strict=True)), content
+            yield _arc_fields(values, names), content
 
 
 def warc_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -80,8 +92,11 @@ def warc_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _http(block: bytes) -> tuple[str, bytes]:
-    """Headers, with the blank line that ends them, and payload of an HTTP response."""
-    at = block.find(b"\r\n\r\n") + 4
+    """Headers, with the blank line that ends them, and payload of an HTTP response; other blocks are all payload."""
+    if not block.startswith(b"HTTP/"):
+        return "", block
+    blank = re.search(rb"\r?\n\r?\n", block)
+    at = blank.end() if blank else len(block)
     return block[:at].decode("utf-8", "replace"), block[at:]
 
 
@@ -118,7 +133,7 @@ def _archives(spark: SparkSession, path: str) -> DataFrame:
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """One row per capture in the ARC files of a folder, plain or gzipped."""
     schema = pa.schema([
-        ("uri", pa.string()), ("date", pa.string()), ("capture", pa.int64()), ("headers", pa.string()),
+        ("uri", pa.string()), ("date", pa.string()), ("content_type", pa.string()), ("capture", pa.int64()), ("headers", pa.string()),
         ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("digest", pa.string()),
     ])
 
@@ -127,7 +142,8 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
             for fields, content in arc_records(file):
                 headers, payload = _http(content)
                 yield len(payload), {
-                    "uri": fields["url"], "date": fields["archive-date"], "capture": _header(headers, CAPTURE_HEADER),
+                    "uri": fields["url"], "date": fields.get("archive-date"), "content_type": fields.get("content-type"),
+                    "capture": _header(headers, CAPTURE_HEADER),
                     "headers": headers, "payload": payload, "payload_bytes": len(payload),
                     "digest": base64.b32encode(hashlib.sha1(payload).digest()).decode(),
                 }
@@ -138,30 +154,34 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, least_bytes: int = 0) -> None:
     """Writes the captures of a folder of ARC files as gzipped WARC files in a new folder.
 
+    HTTP responses become ``response`` records, or ``revisit`` if their payload
+    is stored already; captures by other protocols, such as name look-ups,
+    become ``resource`` records.
+
     Payloads of fewer than ``least_bytes`` bytes are stored every time. Captures
     that share number and payload, or have no number, are all responses.
     """
-    captures = read_arc(spark, arc_path)
+    captures, http = read_arc(spark, arc_path), F.col("headers") != ""
     repeated = stage(
-        captures.filter(F.col("payload_bytes") >= least_bytes)
+        captures.filter(http & (F.col("payload_bytes") >= least_bytes))
         .groupBy("digest")
         .agg(F.min("capture").alias("first"), F.count(F.lit(1)).alias("n"))
         .filter("n > 1")
         .select("digest", "first"),
         "repeated-payloads",
     )
-    revisit = F.col("first").isNotNull() & (F.col("capture") != F.col("first"))
+    revisit = F.coalesce(http & (F.col("capture") != F.col("first")), F.lit(False))
     header = F.concat_ws(
         "\r\n",
         F.lit("WARC/1.0"),
-        F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
+        F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").when(http, "response").otherwise("resource")),
         F.concat(F.lit("WARC-Record-ID: "), _record_id("capture")),
         F.concat(F.lit("WARC-Date: "), F.regexp_replace("date", r"^(\d{4})(..)(..)(..)(..)(..)$", "$1-$2-$3T$4:$5:$6Z")),
-        F.concat(F.lit("WARC-Target-URI: "), F.col("uri")),
+        F.concat(F.lit("WARC-Target-URI: "), F.replace("uri", F.lit(" "), F.lit("%20"))),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.when(revisit, F.lit("WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), _record_id("first"))),
-        F.lit("Content-Type: application/http; msgtype=response"),
+        F.concat(F.lit("Content-Type: "), F.when(http, "application/http; msgtype=response").otherwise(F.col("content_type"))),
         F.concat(F.lit("Content-Length: "), F.octet_length("headers") + F.when(revisit, 0).otherwise(F.col("payload_bytes"))),
         F.lit("\r\n"),
     )
@@ -187,7 +207,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     ``payload_bytes`` and ``payload_digest`` are those of the full payload, also
     for revisits. ``refers_to`` is the capture number of the record that a
-    revisit refers to.
+    revisit refers to. Records without a digest, such as ``warcinfo``, have NULL.
     """
     schema = pa.schema([
         ("record_id", pa.string()), ("record_type", pa.string()), ("capture", pa.int64()),
@@ -198,12 +218,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for file in _opened(batches):
             for fields, block in warc_records(file):
                 headers, payload = _http(block)
-                revisit = fields["warc-type"] == "revisit"
+                revisit, digest = fields["warc-type"] == "revisit", fields.get("warc-payload-digest")
                 yield 0, {
-                    "record_id": fields["warc-record-id"], "record_type": fields["warc-type"],
+                    "record_id": fields.get("warc-record-id"), "record_type": fields["warc-type"],
                     "capture": _header(headers, CAPTURE_HEADER),
                     "payload_bytes": _header(headers, "Content-Length") if revisit else len(payload),
-                    "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:"),
+                    "payload_digest": digest.removeprefix("sha1:") if digest else None,
                     "refers_to_id": fields.get("warc-refers-to"),
                 }
 

@@ -16,6 +16,7 @@ import random
 import re
 import string
 import sys
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -44,7 +45,7 @@ _UPPER, _ANY = string.ascii_uppercase, string.ascii_letters + string.digits
 #: Credential formats: a fixed beginning, then so many characters of an alphabet.
 FORMATS = {
     "code host token": ("ghp_", _ANY, 36),
-    "chat bot token": ("xoxb-", string.digits + "-", 24),
+    "chat bot token": ("xoxb-", _ANY + "-", 51),
     "map service key": ("AIza", _ANY + "_-", 35),
     "payment key": ("sk_live_", _ANY, 24),
     "temporary access key": ("ASIA", _UPPER + string.digits, 16),
@@ -142,9 +143,13 @@ class Automaton:
 def _learned_spans(
     text: str, formats: dict[str, Automaton], taken: list[tuple[int, int]], start: int, stop: int, level: int = 0
 ) -> Iterator[tuple[int, int]]:
-    """Largest runs or pieces of runs from ``start`` to ``stop`` that fit a format and overlap nothing in ``taken``."""
+    """Largest runs or pieces of runs from ``start`` to ``stop`` that fit a format and overlap nothing in ``taken``.
+
+    The spans in ``taken`` are in order and apart, so the last one that begins before a run's end tells.
+    """
     for m in RUNS[level].finditer(text, start, stop):
-        free = all(end <= m.start() or begin >= m.end() for begin, end in taken)
+        last = bisect_left(taken, (m.end(), 0)) - 1
+        free = last < 0 or taken[last][1] <= m.start()
         if free and any(f.likelihood(m[0]) >= f.least for f in formats.values()):
             yield m.span()
         elif level + 1 < len(RUNS):
@@ -163,7 +168,12 @@ def find_credentials(text: str, formats: dict[str, Automaton]) -> list[tuple[str
         for m in re.finditer(pattern, text, flags):
             if len(m[m.lastindex or 0]) >= least:
                 spans.append((m.start(), rank, kind, m.end()))
-    taken = sorted((start, end) for start, _, _, end in spans)
+    taken: list[tuple[int, int]] = []
+    for start, end in sorted((start, end) for start, _, _, end in spans):
+        if taken and start < taken[-1][1]:
+            taken[-1] = (taken[-1][0], max(end, taken[-1][1]))
+        else:
+            taken.append((start, end))
     for start, end in _learned_spans(text, formats, taken, 0, len(text)):
         spans.append((start, len(PATTERNS), LEARNED, end))
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
