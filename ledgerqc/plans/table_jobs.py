@@ -16,12 +16,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerqc.operators import approx, checks, copies, dedupe, duplicates, graph, models, postings, profiles, reversals, snapshots
+from ledgerqc.operators import approx, checks, copies, dedupe, duplicates, graph, missing_keys, models, overlaps, postings, profiles, reversals, snapshots
 from ledgerqc.operators.keys import DEFAULT_KEY, key_column_frame, resolve_unique_key
 from ledgerqc.operators.rules import Known, Lookup, Rule, quarantine
 from ledgerqc.plans.jobs import analysis_job, handle_duplicates
 from ledgerqc.plans.report import REPORT_FIELDS, duplicate_report
-from ledgerqc.session import scratch_path
+from ledgerqc.session import broadcast_if_small, scratch_path, stage
 from ledgerqc.sinks.parquet import export_parquet
 from ledgerqc.sources.tables import ledger_entries, ledger_from_table, read_table
 from ledgerqc.sources.tree import without_position
@@ -437,3 +437,32 @@ def reversals_netted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the reversals of each entry bring it to zero."""
     ledger, _ = _ledger(spark, tables_dir, ordered=True)
     return reversals.reversal_balances(ledger, read_table(spark, tables_dir, "reversal_entries"))
+
+
+def files_sent_again(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of delivery files that have entries in common, over both schemas."""
+    current, legacy = (read_table(spark, tables_dir, name) for name in ("ledger_entries", "legacy_entries"))
+    keys = current.select(F.col("entry_id").alias("key"), F.col("file_path").alias("filename")).unionByName(
+        legacy.select(F.col("transaction_id").alias("key"), F.col("file_path").alias("filename"))
+    )
+    return overlaps.file_overlaps(keys)
+
+
+def missing_keys_repaired(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row without a key and the key found for it; both tables are written with these keys filled in."""
+    current, legacy = (read_table(spark, tables_dir, name) for name in ("ledger_entries", "legacy_entries"))
+    columns = ("key", "filename", *missing_keys.SAME_ENTRY)
+    entries = current.select("entry_id", "file_path", "account_id", "posted_at").toDF(*columns).unionByName(
+        legacy.select("transaction_id", "file_path", "acct_no", "booking_ts").toDF(*columns)
+    )
+    repairs = stage(missing_keys.key_repairs(entries, "key"), "key-repairs")
+    path = scratch_path(spark, "repaired")
+    missing_keys.with_repaired_keys(current, repairs, "entry_id").write.parquet(f"{path}/ledger_entries.parquet")
+    missing_keys.with_repaired_keys(legacy, repairs, "transaction_id", ("acct_no", "booking_ts")).write.parquet(
+        f"{path}/legacy_entries.parquet"
+    )
+    log.info("rows with repaired keys are in %s", path)
+    return entries.filter("key IS NULL").join(broadcast_if_small(repairs), list(missing_keys.SAME_ENTRY), "left").select(
+        "filename", *missing_keys.SAME_ENTRY, F.coalesce("candidate_keys", F.lit(0)).cast("bigint").alias("candidate_keys"),
+        "repaired_key", F.coalesce("keyless_rows", F.lit(1)).cast("bigint").alias("keyless_rows"),
+    )

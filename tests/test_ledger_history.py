@@ -8,6 +8,8 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from ledgerqc.functions.paths import FILENAME, SOURCE_DATE
+from ledgerqc.operators.missing_keys import key_repairs, with_repaired_keys
+from ledgerqc.operators.overlaps import file_overlaps
 from ledgerqc.operators.postings import double_postings
 from ledgerqc.operators.reversals import reversal_balances
 from ledgerqc.operators.rules import Known, Lookup, Rule, check_rules, quarantine
@@ -148,3 +150,29 @@ def test_reversals_net_to_zero_over_whole_chains(spark):
         1: (1, "12.00", "0.00", True), 3: (3, "5.00", "0.50", False), 99: (1, None, None, None), 30: (1, None, None, None),
         40: (1, "1.00", None, None),
     }
+
+
+def test_a_file_sent_again_in_full_repeats_all_its_keys(spark):
+    files = {"2024-01-02/a": [1, 2, 3, 3], "2024-01-09/a-again": [1, 2, 3], "2024-01-10/b": [3, 4, 5, None], "misc/c": [5], "2024-02-30/d": [6]}
+    rows = [(k, f) for f, keys in files.items() for k in keys]
+    found = {tuple(r) for r in file_overlaps(spark.createDataFrame(rows, "key int, filename string")).collect()}
+    third = 1 / 3 * 100
+    assert found == {
+        ("2024-01-02/a", "2024-01-09/a-again", 3, 3, 100.0), ("2024-01-02/a", "2024-01-10/b", 1, 3, third),
+        ("2024-01-09/a-again", "2024-01-10/b", 1, 3, third), ("2024-01-10/b", "misc/c", 1, 1, 100.0),
+    }
+
+
+def test_missing_keys_come_from_the_only_copy(spark):
+    times = ("2024-01-01 08:00", "2024-01-01 09:00", "2024-01-01 10:00")
+    rows = [entry(1, posted=times[0]), entry(1, posted=times[0]), entry(None, posted=times[0], amount="2.00"), entry(None, posted=times[0]),
+            entry(2, posted=times[1]), entry(3, posted=times[1]), entry(None, posted=times[1]), entry(None, posted=times[2]),
+            entry(None, posted=None), entry(4, posted=None)]
+    ledger = ledger_of(spark, rows)
+    repairs = key_repairs(ledger, "entry_id")
+    assert {(r["posted_at"].hour, r["candidate_keys"], r["repaired_key"], r["keyless_rows"]) for r in repairs.collect()} == {
+        (8, 1, 1, 2), (9, 2, None, 1), (10, 0, None, 1)
+    }
+    repaired = with_repaired_keys(ledger, repairs, "entry_id")
+    assert repaired.columns == ledger.columns
+    assert Counter(r["entry_id"] for r in repaired.collect()) == {1: 4, 2: 1, 3: 1, 4: 1, None: 3}

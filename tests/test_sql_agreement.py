@@ -58,6 +58,8 @@ JOBS = {
     "unknown_branch_refs": tj.unknown_branches,
     "currency_code_profile": tj.currency_spellings,
     "late_file_report": tj.late_deliveries,
+    "file_overlap": tj.files_sent_again,
+    "repair_missing_keys": tj.missing_keys_repaired,
     "double_postings": tj.entries_posted_twice,
     "month_end_restatement": tj.months_restated,
     "export_change_feed": tj.changes_since_export,
