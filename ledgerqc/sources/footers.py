@@ -71,19 +71,33 @@ def arrow_type_name(t) -> str:
     return str(t)
 
 
+def store_and_key(uri: str) -> tuple[str, str]:
+    """The store of a file's URI, named as PyArrow names it, and the file's plain path in that store.
+
+    Only the store's name has to be a valid URI, so paths may hold spaces and
+    other signs that URIs don't allow.
+    """
+    scheme, _, rest = uri.partition(":")
+    if not rest.startswith("//"):
+        return f"{scheme}:///", rest.lstrip("/")
+    authority, _, key = rest[2:].partition("/")
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    return f"{scheme}://{authority}/", key.lstrip("/")
+
+
 def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
+    stores: dict[str, tuple[pafs.FileSystem, str]] = {}
     for batch in batches:
         columns, types, rows = [], [], []
         for uri in batch["path"]:
-            if uri.startswith("file:"):
-                fs, local = pafs.LocalFileSystem(), uri[len("file:"):]
-                local = "/" + local.lstrip("/")
-            else:
-                fs, local = pafs.FileSystem.from_uri(uri)
-            with fs.open_input_file(local) as handle:
+            store, key = store_and_key(uri)
+            if store not in stores:
+                stores[store] = pafs.FileSystem.from_uri(store)
+            fs, root = stores[store]
+            with fs.open_input_file(f"{root.rstrip('/')}/{key}") as handle:
                 footer = pq.ParquetFile(handle)
                 schema = footer.schema_arrow
                 rows.append(footer.metadata.num_rows)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerqc.functions.paths import decoded_path, parent_folder, relative_to_root, valid_date
 from ledgerqc.sinks.parquet import export_parquet, paths_overlap
+from ledgerqc.sources.footers import file_footers, store_and_key
 
 
 def test_paths_overlap():
@@ -52,3 +55,17 @@ def test_valid_dates(spark):
     df = spark.createDataFrame([("2024-02-29",), ("2024-02-30",), ("",), ("2023-13-01",)], "t string")
     got = [r[0] for r in df.select(valid_date("t")).collect()]
     assert [str(d) if d else None for d in got] == ["2024-02-29", None, None, None]
+
+
+def test_files_are_found_by_store_and_plain_path():
+    assert store_and_key("s3a://bucket/a b/2024-01-01/x#1.parquet") == ("s3://bucket/", "a b/2024-01-01/x#1.parquet")
+    assert store_and_key("hdfs://name:8020/data/x.parquet") == ("hdfs://name:8020/", "data/x.parquet")
+    assert store_and_key("file:/data/a b.parquet") == store_and_key("file:///data/a b.parquet") == ("file:///", "data/a b.parquet")
+
+
+def test_footers_of_paths_with_spaces_and_signs(spark, tmp_path):
+    folder = tmp_path / "in #1 50%" / "2024-01-01 late"
+    folder.mkdir(parents=True)
+    pq.write_table(pa.table({"a": [1]}), folder / "a+b ü.parquet")
+    found = file_footers(spark, str(tmp_path / "in #1 50%")).collect()
+    assert [(r["filename"], r["columns"], r["rows"]) for r in found] == [("2024-01-01 late/a+b ü.parquet", ["a"], 1)]
