@@ -6,9 +6,11 @@ All rows are made up for the test.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import types as T
 
 from ledgerqc.streaming import jobs
@@ -90,3 +92,27 @@ def test_incremental_report_counts_each_file_once(spark, tmp_path):
     assert second["columns_that_changed"] == {"amount": 1}
     assert second["average_lag_days"] == 2.0
     assert os.path.exists(os.path.join(out, "duplicate_analysis.json"))
+
+
+@pytest.fixture()
+def no_call_per_key(monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("one Python call per key does not scale to many keys")
+
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInPandasWithState", refuse)
+
+
+def test_resend_alerts_name_the_first_arrival_over_runs(spark, tmp_path, no_call_per_key):
+    land, out, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    files = ["2024-01-02/a.parquet", "2024-01-01/late.parquet", "2024-01-03/b.parquet", "unlisted.parquet"]
+    arrivals = [(f, datetime(2024, 1, 2, hours)) for f, hours in zip(files, (1, 3, 8), strict=False)]
+    manifest = spark.createDataFrame(arrivals, "file_path string, delivered_at timestamp")
+    key_rows = [[1, 2, 2, None], [1, 3], [3, 1, 4], [4, 5, 5]]
+    for rel, keys in zip(files, key_rows, strict=True):
+        deliver(land, rel, [(k, 0, "posted") for k in keys])
+        jobs.run_resend_alerts(spark, land, SCHEMA, manifest, "entry_id", out, ckpt)
+    a, late, b, unlisted = files
+    got = sorted(tuple(r) for r in jobs.resend_alerts(spark, out).collect())
+    assert got == [
+        (1, late, a, 2), (1, b, a, 7), (2, a, a, 0), (3, b, late, 5), (4, unlisted, b, None), (5, unlisted, unlisted, None),
+    ]
