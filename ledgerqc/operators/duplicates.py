@@ -94,6 +94,16 @@ def key_profile(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def merge_key_profiles(profiles: DataFrame, key: str) -> DataFrame:
+    """One key profile from the united profiles of separate deliveries."""
+    return profiles.groupBy(_k(key)).agg(
+        F.sum(APPEARANCES).alias(APPEARANCES),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.min(ONLY_DATE).alias(ONLY_DATE),
+    )
+
+
 def key_profile_from_counts(counts: DataFrame, key: str) -> DataFrame:
     """The key profile from a (key, ``source_date``, ``rows``) aggregate instead of rows."""
     d = valid_date(SOURCE_DATE)
@@ -112,6 +122,11 @@ def date_totals(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def merge_date_totals(totals: DataFrame, key: str) -> DataFrame:
+    """One table of date totals from the united totals of separate deliveries."""
+    return totals.groupBy(SOURCE_DATE).agg(F.sum(ROWS).alias(ROWS), F.sum("null_rows").alias("null_rows"))
+
+
 def date_totals_from_counts(counts: DataFrame, key: str) -> DataFrame:
     """Date totals from a (key, ``source_date``, ``rows``) aggregate."""
     return counts.groupBy(SOURCE_DATE).agg(

@@ -102,6 +102,14 @@ def no_call_per_key(monkeypatch):
     monkeypatch.setattr("pyspark.sql.GroupedData.applyInPandasWithState", refuse)
 
 
+def test_key_state_needs_no_python_call_per_key(spark, tmp_path, no_call_per_key):
+    land, out, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    deliver(land, "2024-01-01/a.parquet", [(1, 10, "posted"), (2, 20, "posted")])
+    deliver(land, "2024-01-01/b.parquet", [(2, 20, "posted")])
+    jobs.run_duplicate_state(spark, land, SCHEMA, "entry_id", out, ckpt)
+    assert jobs.duplicate_summary_now(spark, out).first()["duplicate_rows"] == 1
+
+
 def test_resend_alerts_name_the_first_arrival_over_runs(spark, tmp_path, no_call_per_key):
     land, out, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     files = ["2024-01-02/a.parquet", "2024-01-01/late.parquet", "2024-01-03/b.parquet", "unlisted.parquet"]
