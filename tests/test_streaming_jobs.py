@@ -110,6 +110,19 @@ def test_key_state_needs_no_python_call_per_key(spark, tmp_path, no_call_per_key
     assert jobs.duplicate_summary_now(spark, out).first()["duplicate_rows"] == 1
 
 
+def test_duplicates_per_date_count_over_three_runs(spark, tmp_path):
+    land, out, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for rel, rows in (
+        ("2024-01-01/a.parquet", [(1, 10, "posted"), (1, 10, "posted"), (2, 20, "posted")]),
+        ("misc/b.parquet", [(2, 20, "posted"), (None, 0, None)]),
+        ("2024-01-02/c.parquet", [(1, 10, "posted"), (3, 30, "posted")]),
+    ):
+        deliver(land, rel, rows)
+        jobs.run_duplicate_state(spark, land, SCHEMA, "entry_id", out, ckpt)
+    got = {r["source_date"]: r["duplicate_rows"] for r in jobs.duplicates_per_date_now(spark, out).collect()}
+    assert got == {"2024-01-01": 3, "": 1, "2024-01-02": 1}
+
+
 def test_resend_alerts_name_the_first_arrival_over_runs(spark, tmp_path, no_call_per_key):
     land, out, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     files = ["2024-01-02/a.parquet", "2024-01-01/late.parquet", "2024-01-03/b.parquet", "unlisted.parquet"]
