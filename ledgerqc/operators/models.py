@@ -27,6 +27,8 @@ from ledgerqc.functions.paths import FILENAME, ROW_IN_FILE, SOURCE_DATE, valid_d
 from ledgerqc.functions.text import fold_text
 from ledgerqc.operators.copies import ORIG, copy_pairs
 from ledgerqc.operators.duplicates import delivery_rank
+from ledgerqc.operators.key_filter import join_few_keys
+from ledgerqc.session import stage
 
 log = logging.getLogger(__name__)
 
@@ -118,10 +120,11 @@ def audit_verdict_model(
     ``entry_id, filename, predicted_verdict, confidence`` and a dict with
     the accuracy on test pairs and the share of their most common label.
     """
-    features = delivery_features(ledger, key)
+    # Training, scoring and testing all read the features, so they are computed once.
+    features = stage(delivery_features(ledger, key), "delivery-features")
     names = [c for c in features.columns if c.startswith("f_")]
     labels = audit_labels(audits).withColumnRenamed("file_path", FILENAME).withColumnRenamed("entry_id", key)
-    labelled = features.join(labels, on=[key, FILENAME], how="inner")
+    labelled = stage(join_few_keys(features, stage(labels, "labels"), key, on=[key, FILENAME]), "labelled-features")
     train = labelled.filter(~F.col("held_out"))
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="skip")
     forest = RandomForestClassifier(
@@ -131,15 +134,14 @@ def audit_verdict_model(
     assembler = VectorAssembler(inputCols=names, outputCol="features")
     model = Pipeline(stages=[assembler, forest]).fit(index_model.transform(train))
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_verdict", labels=index_model.labels)
-    scored = to_label.transform(model.transform(features))
-    out = scored.select(
+    out = to_label.transform(model.transform(features)).select(
         F.col(key).alias("entry_id"),
         F.col(FILENAME).alias("filename"),
         "predicted_verdict",
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
-    test = labelled.filter(F.col("is_test")).select(key, FILENAME, "label")
-    judged = test.join(out.withColumnRenamed("entry_id", key).withColumnRenamed("filename", FILENAME), [key, FILENAME])
+    test = labelled.filter(F.col("is_test"))
+    judged = to_label.transform(model.transform(test))
     m = judged.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("label") == F.col("predicted_verdict")).alias("right"),

@@ -73,3 +73,20 @@ def test_unified_ledger_keeps_both_schemas(spark):
     legacy = ledger_from_table(spark, os.path.join(folder, "legacy_entries.parquet"))
     both = profiles.unify_ledgers(current, legacy)
     assert "entry_id" in both.columns and "transaction_id" not in both.columns
+
+
+def test_verdict_features_are_computed_once(spark):
+    # Made-up deliveries and audits: every key comes twice, the second time as a copy.
+    rows = [(k, 10.0 * k, "posted", "fee", "text", None, f"2024-01-0{d}/a.parquet", f"2024-01-0{d}", k) for k in range(20) for d in (1, 2)]
+    ledger = spark.createDataFrame(
+        rows, "entry_id bigint, amount double, status string, entry_type string, narrative string, reversal_of bigint,"
+        " filename string, source_date string, row_in_file bigint",
+    )
+    audits = spark.createDataFrame(
+        [(i, r[0], r[6], dt.datetime(2024, 2, 1), "duplicate" if "-02/" in r[6] else "valid") for i, r in enumerate(rows)],
+        "audit_id bigint, entry_id bigint, file_path string, audited_at timestamp, verdict string",
+    )
+    out, metrics = models.audit_verdict_model(ledger, audits, num_trees=3)
+    assert metrics["test_pairs"] == 8
+    assert out.count() == 40
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
