@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from ledgerqc.functions.compare import changed_columns
 from ledgerqc.functions.paths import FILENAME, ROW_IN_FILE, SOURCE_DATE, date_text_from_path
 from ledgerqc.operators.duplicates import delivery_rank
-from ledgerqc.session import broadcast_if_small, stage
+from ledgerqc.operators.key_filter import join_few_keys
+from ledgerqc.session import stage
 
 ORIG = "orig__"
 _FIRST = "_first"
@@ -65,7 +66,7 @@ def copy_pairs(df: DataFrame, key: str) -> DataFrame:
     )
     # source_date is a function of filename, so it is derived again after the joins.
     is_original = (F.col(FILENAME) == F.col(first_name)) & (F.col(ROW_IN_FILE) == F.col(first_row))
-    tagged = df.drop(SOURCE_DATE).join(broadcast_if_small(firsts), on=key).withColumn("_is_original", is_original)
+    tagged = join_few_keys(df.drop(SOURCE_DATE), firsts, key).withColumn("_is_original", is_original)
     tagged = stage(tagged.drop(first_name, first_row), "repeated-keys")
     originals = tagged.filter("_is_original").select(
         k, F.col(FILENAME).alias(first_name), *(F.col(f"`{f.name}`").alias(f"{ORIG}{f.name}") for f in fields)
