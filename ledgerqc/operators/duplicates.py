@@ -104,17 +104,6 @@ def merge_key_profiles(profiles: DataFrame, key: str) -> DataFrame:
     )
 
 
-def key_profile_from_counts(counts: DataFrame, key: str) -> DataFrame:
-    """The key profile from a (key, ``source_date``, ``rows``) aggregate instead of rows."""
-    d = valid_date(SOURCE_DATE)
-    return counts.groupBy(_k(key)).agg(
-        F.sum(ROWS).alias(APPEARANCES),
-        F.min(d).alias("first_seen"),
-        F.max(d).alias("last_seen"),
-        F.min(date_code(SOURCE_DATE)).alias(ONLY_DATE),
-    )
-
-
 def date_totals(df: DataFrame, key: str) -> DataFrame:
     """``source_date, rows, null_rows`` for every delivery date (one row per date)."""
     return df.groupBy(SOURCE_DATE).agg(
@@ -127,14 +116,6 @@ def merge_date_totals(totals: DataFrame, key: str) -> DataFrame:
     return totals.groupBy(SOURCE_DATE).agg(F.sum(ROWS).alias(ROWS), F.sum("null_rows").alias("null_rows"))
 
 
-def date_totals_from_counts(counts: DataFrame, key: str) -> DataFrame:
-    """Date totals from a (key, ``source_date``, ``rows``) aggregate."""
-    return counts.groupBy(SOURCE_DATE).agg(
-        F.sum(ROWS).alias(ROWS),
-        F.coalesce(F.sum(F.when(_k(key).isNull(), F.col(ROWS))), F.lit(0)).alias("null_rows"),
-    )
-
-
 def duplicate_summary(df: DataFrame, key: str, profile: DataFrame | None = None) -> DataFrame:
     """``total_rows, unique_ids, duplicate_rows, duplicate_rate_pct`` (rate unrounded; 0 when empty).
 

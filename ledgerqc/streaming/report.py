@@ -1,20 +1,18 @@
 """The duplicate report kept current run by run, from per-key state instead of all history.
 
 Each run reads only the delivery files that arrived since the last one (a file
-stream with an ``availableNow`` trigger) and folds them into two state tables:
-
-* ``key_dates``: rows per (key, delivery date) — enough for every count,
-  date and lag of the report;
-* ``key_versions``: per non-NULL key, each distinct payload with its number of
-  rows and its earliest delivery rank — enough to compare copies with the
-  original exactly: the original is the version holding the earliest row; a
-  copy is exact when it is that version, and it differs in a column when its
-  version's value there differs from the original's.
-
-A late file with an earlier date simply brings a version with a smaller rank,
-so the original, the lags and the per-date counts of old keys are revised.
-State versions are numbered by micro-batch, so a replayed batch rewrites the
-same version and nothing is counted twice.
+stream with an ``availableNow`` trigger) and adds them to its state:
+
+* the key profile and the date totals, enough for every count, date and lag;
+* the delivered rows with a key, each written once, in the part of its
+  micro-batch;
+* the counts of exact and changed copies so far. A batch can only change those
+  of the keys that it brings, so just the rows of its repeated keys are compared,
+  with and without the batch, and the difference is added.
+
+A late file with an earlier date simply becomes the original of its keys, so
+their copies, lags and dates are revised. State is numbered by micro-batch, so a
+replayed batch rewrites the same part and nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -23,120 +21,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerqc.functions.compare import same_value
 from ledgerqc.functions.paths import FILENAME, ROW_IN_FILE, SOURCE_DATE
-from ledgerqc.operators.copies import payload_fields
-from ledgerqc.operators.duplicates import (
-    ROWS,
-    date_totals_from_counts,
-    delivery_rank,
-    key_profile_from_counts,
-)
+from ledgerqc.operators.copies import copy_change_counts
+from ledgerqc.operators.duplicates import duplicate_keys
+from ledgerqc.operators.key_filter import join_few_keys
 from ledgerqc.plans.report import duplicate_report
+from ledgerqc.session import stage
 from ledgerqc.sinks.report import write_report
 from ledgerqc.streaming.jobs import _run, _sub
+from ledgerqc.streaming.keys import fold_keys
 from ledgerqc.streaming.sources import delivery_stream
-from ledgerqc.streaming.tables import latest_version, write_version
-
-_FIRST = "first_rank"
+from ledgerqc.streaming.tables import VERSION, latest_version, write_version
 
+_COUNTS = "exact_copies bigint, copies_with_changes bigint, columns_that_changed map<string,bigint>"
 
-def _groupable(fields: list[T.StructField]) -> list[F.Column]:
-    out = []
-    for f in fields:
-        c = F.col(f"`{f.name}`")
-        out.append(F.array_sort(F.map_entries(c)).alias(f.name) if isinstance(f.dataType, T.MapType) else c)
-    return out
 
-
-def fold_batch(key_dates: DataFrame | None, versions: DataFrame | None, batch: DataFrame, key: str):
-    """New state tables from the previous ones and one batch of ledger rows."""
-    k = F.col(f"`{key}`")
-    fields = payload_fields(batch, key)
-    kd = batch.groupBy(k, SOURCE_DATE).agg(F.count(F.lit(1)).alias(ROWS))
-    kv = (
-        batch.filter(k.isNotNull())
-        .groupBy(k, *_groupable(fields))
-        .agg(F.count(F.lit(1)).alias(ROWS), F.min(delivery_rank(batch)).alias(_FIRST))
-    )
-    if key_dates is not None:
-        kd = key_dates.unionByName(kd).groupBy(k, SOURCE_DATE).agg(F.sum(ROWS).alias(ROWS))
-    if versions is not None:
-        names = [f.name for f in fields]
-        kv = versions.unionByName(kv).groupBy(k, *[F.col(f"`{n}`") for n in names]).agg(
-            F.sum(ROWS).alias(ROWS), F.min(_FIRST).alias(_FIRST)
-        )
-    return kd.select(k, SOURCE_DATE, F.col(ROWS).cast("bigint").alias(ROWS)), kv
+def _added(spark: SparkSession, parts: list[tuple[int, DataFrame | None]]) -> DataFrame:
+    """The sum of one-row copy counts, each times its sign; columns without changes are left out."""
+    exact, changed, columns = 0, 0, {}
+    for sign, part in parts:
+        row = part.first() if part is not None else None
+        if row is not None:
+            exact, changed = exact + sign * row["exact_copies"], changed + sign * row["copies_with_changes"]
+            for name, n in row["columns_that_changed"].items():
+                columns[name] = columns.get(name, 0) + sign * n
+    return spark.createDataFrame([(exact, changed, {c: n for c, n in columns.items() if n})], _COUNTS)
 
 
-def copy_counts_from_versions(versions: DataFrame, key: str) -> DataFrame:
-    """``exact_copies, copies_with_changes, columns_that_changed`` from the per-key versions."""
+def fold_copies(spark: SparkSession, state: str, batch: DataFrame, profile: DataFrame, key: str, batch_id: int) -> None:
+    """Adds a micro-batch's rows to ``state`` and brings the copy counts there up to date."""
     k = F.col(f"`{key}`")
-    names = [c for c in versions.columns if c not in (key, ROWS, _FIRST)]
-    fields = [versions.schema[n] for n in names]
-    per_key = versions.groupBy(k).agg(
-        F.sum(ROWS).alias("_total"),
-        F.min_by(F.struct(*[F.col(f"`{n}`").alias(n) for n in names]), F.col(_FIRST)).alias("_orig"),
-    ).filter(F.col("_total") >= 2)
-    joined = versions.join(per_key, on=key)
-    same = {f.name: same_value(F.col(f"`{f.name}`"), F.col(f"_orig.`{f.name}`"), f.dataType) for f in fields}
-    all_same = F.lit(True)
-    for flag in same.values():
-        all_same = all_same & flag
-    per_key_counts = joined.groupBy(k).agg(
-        F.max("_total").alias("_total"),
-        F.sum(F.when(all_same, F.col(ROWS)).otherwise(0)).alias("_exact_rows"),
-        *[F.sum(F.when(flag, F.col(ROWS)).otherwise(0)).alias(f"_same_{i}") for i, flag in enumerate(same.values())],
-    )
-    totals = per_key_counts.agg(
-        F.coalesce(F.sum(F.col("_exact_rows") - 1), F.lit(0)).cast("bigint").alias("exact_copies"),
-        F.coalesce(F.sum(F.col("_total") - F.col("_exact_rows")), F.lit(0)).cast("bigint").alias("copies_with_changes"),
-        *[F.coalesce(F.sum(F.col("_total") - F.col(f"_same_{i}")), F.lit(0)).cast("bigint").alias(f"_c{i}")
-          for i in range(len(names))],
-    )
-    if names:
-        as_map = F.map_filter(
-            F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.col(f"_c{i}") for i in range(len(names))])),
-            lambda _, v: v > 0,
-        )
-    else:
-        as_map = F.create_map().cast("map<string,bigint>")
-    return totals.select("exact_copies", "copies_with_changes", as_map.alias("columns_that_changed"))
-
-
-def report_from_state(spark: SparkSession, key_dates: DataFrame, versions: DataFrame, key: str) -> DataFrame:
-    """The twelve-field report over everything folded into the state so far."""
-    return duplicate_report(
-        key_dates,
-        key,
-        compare_payloads=False,
-        profile=key_profile_from_counts(key_dates, key),
-        totals=date_totals_from_counts(key_dates, key),
-        changes=copy_counts_from_versions(versions, key),
-    )
+    rows_path, counts_path = _sub(state, "rows"), _sub(state, "copies")
+    write_version(batch.filter(k.isNotNull()), rows_path, batch_id)
+    brought = spark.read.schema(batch.schema).parquet(f"{rows_path}/{VERSION}={batch_id}").select(k)
+    repeated = stage(duplicate_keys(batch, key, profile).select(k).join(brought, on=key, how="left_semi"), "repeated-keys")
+    rows = spark.read.schema(batch.schema).parquet(rows_path).filter(F.col(VERSION) <= batch_id)
+    rows = stage(join_few_keys(rows, repeated, key, how="left_semi"), "rows-of-repeated-keys")
+    earlier = latest_version(spark, counts_path, before=batch_id)
+    parts = [(1, earlier), (1, copy_change_counts(rows.drop(VERSION), key))]
+    if earlier is not None:
+        parts.append((-1, copy_change_counts(rows.filter(F.col(VERSION) < batch_id).drop(VERSION), key)))
+    write_version(_added(spark, parts), counts_path, batch_id)
 
 
 def run_incremental_report(
     spark: SparkSession, root: str, schema: T.StructType, key: str, state: str, checkpoint: str, output_dir: str
 ) -> DataFrame:
     """Folds newly arrived files into the state, writes ``duplicate_analysis.json`` and returns the report."""
-    rows = delivery_stream(spark, root, schema)
-    kd_path, kv_path = _sub(state, "key_dates"), _sub(state, "key_versions")
-
     def fold(batch: DataFrame, batch_id: int) -> None:
-        kd, kv = fold_batch(
-            latest_version(spark, kd_path, before=batch_id), latest_version(spark, kv_path, before=batch_id), batch, key
-        )
-        write_version(kv, kv_path, batch_id)
-        write_version(kd, kd_path, batch_id)
-
-    _run(rows.writeStream.foreachBatch(fold), checkpoint)
-    kd, kv = latest_version(spark, kd_path), latest_version(spark, kv_path)
-    if kd is None:
-        empty = spark.createDataFrame([], schema).select("*", F.lit("").alias(FILENAME), F.lit("").alias(SOURCE_DATE),
-                                                        F.lit(0).cast("bigint").alias(ROW_IN_FILE))
-        kd, kv = fold_batch(None, None, empty, key)
-    report = report_from_state(spark, kd, kv, key)
+        profile, _ = fold_keys(spark, state, batch, key, batch_id)
+        fold_copies(spark, state, batch, profile, key, batch_id)
+
+    _run(delivery_stream(spark, root, schema).writeStream.foreachBatch(fold), checkpoint)
+    profile, totals, copies = (latest_version(spark, _sub(state, name)) for name in ("keys", "dates", "copies"))
+    if copies is None:
+        tags = [T.StructField(FILENAME, T.StringType()), T.StructField(SOURCE_DATE, T.StringType()), T.StructField(ROW_IN_FILE, T.LongType())]
+        report = duplicate_report(spark.createDataFrame([], T.StructType([*schema.fields, *tags])), key)
+    else:
+        report = duplicate_report(profile, key, profile=profile, totals=totals, changes=copies)
     row = report.first()
     write_report(row, output_dir)
     return spark.createDataFrame([row], report.schema)

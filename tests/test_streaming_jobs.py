@@ -137,3 +137,13 @@ def test_resend_alerts_name_the_first_arrival_over_runs(spark, tmp_path, no_call
     assert got == [
         (1, late, a, 2), (1, b, a, 7), (2, a, a, 0), (3, b, late, 5), (4, unlisted, b, None), (5, unlisted, unlisted, None),
     ]
+
+
+def test_incremental_report_writes_only_the_new_rows(spark, tmp_path):
+    land, state, ckpt, out = (str(tmp_path / n) for n in ("land", "state", "ckpt", "out"))
+    deliver(land, "2024-01-03/a.parquet", [(1, 10, "posted"), (1, 10, "posted"), (2, 20, "posted")])
+    run_incremental_report(spark, land, SCHEMA, "entry_id", state, ckpt, out)
+    deliver(land, "2024-01-01/late.parquet", [(1, 9, "posted"), (None, 5, None)])
+    report = run_incremental_report(spark, land, SCHEMA, "entry_id", state, ckpt, out).first()
+    assert (report["exact_copies"], report["copies_with_changes"], report["columns_that_changed"]) == (0, 2, {"amount": 2})
+    assert spark.read.parquet(f"{state}/rows/v=1").count() == 1
