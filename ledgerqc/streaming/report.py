@@ -72,7 +72,7 @@ def run_incremental_report(
         profile, _ = fold_keys(spark, state, batch, key, batch_id)
         fold_copies(spark, state, batch, profile, key, batch_id)
 
-    _run(delivery_stream(spark, root, schema).writeStream.foreachBatch(fold), checkpoint)
+    _run(spark, delivery_stream(spark, root, schema).writeStream.foreachBatch(fold), checkpoint)
     profile, totals, copies = (latest_version(spark, _sub(state, name)) for name in ("keys", "dates", "copies"))
     if copies is None:
         tags = [T.StructField(FILENAME, T.StringType()), T.StructField(SOURCE_DATE, T.StringType()), T.StructField(ROW_IN_FILE, T.LongType())]

@@ -147,3 +147,20 @@ def test_incremental_report_writes_only_the_new_rows(spark, tmp_path):
     report = run_incremental_report(spark, land, SCHEMA, "entry_id", state, ckpt, out).first()
     assert (report["exact_copies"], report["copies_with_changes"], report["columns_that_changed"]) == (0, 2, {"amount": 2})
     assert spark.read.parquet(f"{state}/rows/v=1").count() == 1
+
+
+def test_a_batch_of_many_files_needs_no_task_per_file(spark, tmp_path):
+    land, out, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i in range(80):
+        deliver(land, f"2024-01-01/part-{i:03d}.parquet", [(i, 10, "posted")])
+    context, name = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    tracker, before = context.statusTracker(), spark.conf.get(name)
+    context.setLocalProperty("spark.jobGroup.id", "last-job-before")
+    context.parallelize([1]).count()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    last = max(tracker.getJobInfo(tracker.getJobIdsForGroup("last-job-before")[0]).stageIds)
+    jobs.run_duplicate_state(spark, land, SCHEMA, "entry_id", out, ckpt)
+    stages = [found for i in range(last + 1, last + 100) if (found := tracker.getStageInfo(i))]
+    assert stages and max(stage.numTasks for stage in stages) < 80
+    assert jobs.duplicate_summary_now(spark, out).first()["total_rows"] == 80
+    assert spark.conf.get(name) == before
