@@ -149,18 +149,41 @@ def test_incremental_report_writes_only_the_new_rows(spark, tmp_path):
     assert spark.read.parquet(f"{state}/rows/v=1").count() == 1
 
 
-def test_a_batch_of_many_files_needs_no_task_per_file(spark, tmp_path):
-    land, out, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+def most_tasks(spark, land: str, run) -> int:
+    """The tasks of the largest stage while ``run`` takes in 80 files of one row."""
     for i in range(80):
         deliver(land, f"2024-01-01/part-{i:03d}.parquet", [(i, 10, "posted")])
-    context, name = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    tracker, before = context.statusTracker(), spark.conf.get(name)
+    context = spark.sparkContext
+    tracker = context.statusTracker()
     context.setLocalProperty("spark.jobGroup.id", "last-job-before")
     context.parallelize([1]).count()
+    last = max(i for job in tracker.getJobIdsForGroup("last-job-before") for i in tracker.getJobInfo(job).stageIds)
     context.setLocalProperty("spark.jobGroup.id", None)
-    last = max(tracker.getJobInfo(tracker.getJobIdsForGroup("last-job-before")[0]).stageIds)
-    jobs.run_duplicate_state(spark, land, SCHEMA, "entry_id", out, ckpt)
+    run()
     stages = [found for i in range(last + 1, last + 100) if (found := tracker.getStageInfo(i))]
-    assert stages and max(stage.numTasks for stage in stages) < 80
+    return max(stage.numTasks for stage in stages)
+
+
+def test_a_batch_of_many_files_needs_no_task_per_file(spark, tmp_path):
+    land, out, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    assert most_tasks(spark, land, lambda: jobs.run_duplicate_state(spark, land, SCHEMA, "entry_id", out, ckpt)) < 80
     assert jobs.duplicate_summary_now(spark, out).first()["total_rows"] == 80
     assert spark.conf.get(name) == before
+
+
+def test_only_keys_that_came_again_are_compared_with_the_table(spark, tmp_path):
+    land, table, ckpt = str(tmp_path / "land"), str(tmp_path / "t"), str(tmp_path / "ckpt")
+    for rel, rows in (
+        ("2024-01-02/a.parquet", [(1, 10, None), (2, 20, None), (3, 30, None), (None, 0, None)]),
+        ("2024-01-03/b.parquet", [(1, 11, None), (4, 40, None), (None, 1, None)]),
+        ("2024-01-01/late.parquet", [(2, 19, None), (5, 50, None)]),
+    ):
+        deliver(land, rel, rows)
+        jobs.run_upsert(spark, land, SCHEMA, "entry_id", table, ckpt, "keep")
+        jobs.compact(spark, table, "entry_id", SCHEMA, "keep")
+    state = jobs.current_state(spark, table, "entry_id", SCHEMA, "keep")
+    assert "Exchange" not in state._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r["entry_id"] or 0, r["amount"]) for r in state.collect())
+    assert got == [(0, 0), (0, 1), (1, 11), (2, 20), (3, 30), (4, 40), (5, 50)]
