@@ -179,6 +179,13 @@ def test_loading_many_files_needs_no_task_per_file(spark, tmp_path):
     assert spark.read.parquet(out).count() == 80
 
 
+def test_ingesting_many_files_needs_no_task_per_file(spark, tmp_path):
+    land, out, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    tables = (f"{out}/ledger", f"{out}/quarantine")
+    assert most_tasks(spark, land, lambda: jobs.run_ingest(spark, land, SCHEMA, *tables, ckpt)) < 80
+    assert spark.read.parquet(f"{out}/ledger").count() == 80
+
+
 def test_only_keys_that_came_again_are_compared_with_the_table(spark, tmp_path):
     land, table, ckpt = str(tmp_path / "land"), str(tmp_path / "t"), str(tmp_path / "ckpt")
     for rel, rows in (
