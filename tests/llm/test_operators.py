@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerqc.llm import archives, byte_bpe, html_text, quality_model, toxicity
+from ledgerqc.llm import archives, byte_bpe, html_text, line_dedup, quality_model, toxicity
 from ledgerqc.llm.credentials import Automaton, credentials, find_credentials, labelled_credentials
 from ledgerqc.llm.decontaminate import benchmark_passages, without_benchmark_passages
 from ledgerqc.llm.labelled import Sample, labelled_sample
@@ -20,6 +20,7 @@ from ledgerqc.llm.line_dedup import without_repeated_lines
 from ledgerqc.llm.near_duplicates import near_duplicate_groups, sketch, without_near_duplicates
 from ledgerqc.llm.quality_rules import apply_quality_rules
 from ledgerqc.llm.queries import vocabulary
+from ledgerqc.operators import key_filter
 
 DOCS = "doc_id bigint, text string, lang string, n_words string"
 
@@ -97,6 +98,29 @@ def test_short_repeated_lines_go(spark):
     }
 
 
+def test_lines_that_share_one_passage_are_not_compared(spark, monkeypatch):
+    passage, a, b, end = words(5, 30), words(60, 31), words(60, 32), words(60, 33)
+    rows = [(1, " ".join([*passage, *a]), "en", ""), (2, " ".join([*passage, *b]), "en", "")]
+    rows += [(i, f"{' '.join([*a, *end])}\n{' '.join([*b, *end])}", "en", "") for i in (3, 4, 5)]
+    staged = {}
+
+    def stage(df, name, write=line_dedup.stage):
+        staged[name] = write(df, name)
+        return staged[name]
+
+    monkeypatch.setattr(line_dedup, "stage", stage)
+    left = {r["doc_id"]: r["text"] for r in without_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert left == {1: rows[0][1], 2: rows[1][1], 3: rows[2][1], 4: "", 5: ""}
+    assert staged["first-pairs"].count() == 0
+
+
+def test_repeated_lines_go_from_large_tables(spark, monkeypatch):
+    for module in (line_dedup, key_filter):
+        monkeypatch.setattr(module, "broadcast_if_small", lambda df: df)
+    test_repeated_lines_go(spark)
+    test_short_repeated_lines_go(spark)
+
+
 def test_benchmark_passages(spark):
     item, short = words(25, 6), ["tiny", "item"]
     documents = spark.createDataFrame([
