@@ -6,13 +6,14 @@ import io
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerqc.llm import archives, byte_bpe, html_text, line_dedup, quality_model, toxicity
+from ledgerqc.llm import archives, byte_bpe, html_text, line_dedup, near_duplicates, quality_model, toxicity
 from ledgerqc.llm.credentials import Automaton, credentials, find_credentials, labelled_credentials
 from ledgerqc.llm.decontaminate import benchmark_passages, without_benchmark_passages
 from ledgerqc.llm.labelled import Sample, labelled_sample
@@ -121,6 +122,16 @@ def test_repeated_lines_go_from_large_tables(spark, monkeypatch):
     test_short_repeated_lines_go(spark)
 
 
+def test_sketches_take_little_memory_at_once():
+    texts = pa.array([" ".join(words(300, seed)) for seed in range(2000)])
+    tracemalloc.start()
+    for found, bounds, _ in near_duplicates._sets(texts, 5):
+        sketch(found, bounds, 200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 << 20
+
+
 def test_benchmark_passages(spark):
     item, short = words(25, 6), ["tiny", "item"]
     documents = spark.createDataFrame([
