@@ -132,6 +132,11 @@ def test_sketches_take_little_memory_at_once():
     assert peak < 32 << 20
 
 
+def test_decoding_needs_no_encoder(monkeypatch):
+    monkeypatch.setattr(byte_bpe.tiktoken, "Encoding", None)
+    assert byte_bpe.Codec(b"YQ== 0\nYg== 1").decode([1, 0, 1]) == b"bab"
+
+
 def test_benchmark_passages(spark):
     item, short = words(25, 6), ["tiny", "item"]
     documents = spark.createDataFrame([
