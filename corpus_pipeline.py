@@ -48,9 +48,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their token ids, and whether these decode to the text again."""
+    """The documents with their token ids, and whether these decode to the text again.
+
+    The ids are written before they are decoded: both at once would take two Python workers for each task.
+    """
     ranks = vocabulary()
-    encoded = docs.withColumn("token_ids", token_ids(docs["text"], ranks))
+    encoded = stage(docs.withColumn("token_ids", token_ids(docs["text"], ranks)), "token-ids")
     text = F.coalesce("text", F.lit("")).cast("binary")
     return encoded.withColumn("decodes_back", decoded_bytes(F.col("token_ids"), ranks) == text)
 
