@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
+from ledgerqc.session import setting
 from ledgerqc.streaming import jobs
 from ledgerqc.streaming.report import run_incremental_report
 
@@ -186,6 +187,17 @@ def test_ingesting_many_files_needs_no_task_per_file(spark, tmp_path):
     assert spark.read.parquet(f"{out}/ledger").count() == 80
 
 
+def test_a_task_loads_more_than_a_few_small_files(spark, tmp_path):
+    land, out, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i in range(80):
+        deliver(land, f"2024-01-01/part-{i:03d}.parquet", [(i, 10, "posted")])
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "16m"):
+        jobs.run_incremental_load(spark, land, SCHEMA, out, ckpt)
+    table = spark.read.parquet(out)
+    assert table.count() == 80
+    assert len(table.inputFiles()) < 80 / 4
+
+
 def test_only_keys_that_came_again_are_compared_with_the_table(spark, tmp_path):
     land, table, ckpt = str(tmp_path / "land"), str(tmp_path / "t"), str(tmp_path / "ckpt")
     for rel, rows in (
