@@ -198,6 +198,15 @@ def test_a_task_loads_more_than_a_few_small_files(spark, tmp_path):
     assert len(table.inputFiles()) < 80 / 4
 
 
+def test_ingesting_from_many_folders_needs_no_task_per_folder(spark, tmp_path):
+    land, out, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i in range(80):
+        deliver(land, f"2024-01-02/sender-{i:03d}/a.parquet", [(i, 10, "posted")])
+    tables = (f"{out}/ledger", f"{out}/quarantine")
+    assert most_tasks(spark, land, lambda: jobs.run_ingest(spark, land, SCHEMA, *tables, ckpt)) < 80
+    assert spark.read.parquet(f"{out}/ledger").count() == 160
+
+
 def test_only_keys_that_came_again_are_compared_with_the_table(spark, tmp_path):
     land, table, ckpt = str(tmp_path / "land"), str(tmp_path / "t"), str(tmp_path / "ckpt")
     for rel, rows in (
